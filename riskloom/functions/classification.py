@@ -1,10 +1,12 @@
 """Decisions, confusion counts and the rates that follow from them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.dictionary import DECISION_THRESHOLD
-from riskloom.functions.numbers import flag, ratio_or_zero
+from riskloom.functions.numbers import MILLION, flag, ratio_or_zero
 
 RATES = ("accuracy", "precision", "recall", "f1")
 
@@ -14,14 +16,18 @@ def decide(probability: Column) -> Column:
     return flag(probability >= DECISION_THRESHOLD)
 
 
-def stored_probability(probability: Column) -> Column:
-    """A probability with the six decimals that are stored."""
-    return F.bround(probability, 6).cast("decimal(7,6)")
-
-
 def stored_amount(amount: Column) -> Column:
     """A metric or contribution with six decimals, ties to even; null if it is NaN or does not fit."""
-    return F.bround(amount, 6).try_cast("decimal(10,6)")
+    scaled = amount * MILLION
+    # Rounding a double exactly goes through its text, which is slow. Only values next to a tie need it.
+    nearest = F.when(F.abs(scaled - F.rint(scaled)) < 0.499, scaled).otherwise(F.bround(amount, 6) * MILLION)
+    millionths = F.rint(nearest).try_cast("bigint").try_cast("decimal(10,0)")
+    return (millionths * F.lit(Decimal("0.000001"))).cast("decimal(10,6)")
+
+
+def stored_probability(probability: Column) -> Column:
+    """A probability with the six decimals that are stored."""
+    return stored_amount(probability).cast("decimal(7,6)")
 
 
 def confusion_counts(label: str = "true_label", decision: str = "predicted_class") -> list[Column]:

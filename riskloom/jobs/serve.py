@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import MissingInputError
 from riskloom.functions.classification import stored_probability
 from riskloom.learning.linear import LinearModel, linear_terms_table, load_linear_model
 from riskloom.learning.logistic import LogisticRegression, fit_together
@@ -25,7 +26,7 @@ def fit_linear_model(store: Store, learner: LogisticRegression = LogisticRegress
     """
     data = whole_cohort_set(store.read("patient_records"))
     (fit,) = fit_together(data, [learner])
-    report = {"converged": fit.converged, "iterations": fit.iterations, "objective": fit.objective, "patients": data.size}
+    report = {"converged": fit.converged, "iterations": fit.iterations, "objective": fit.objective}
     with store.commit() as commit:
         model = LinearModel(data.preparation, {fit.fold: fit.weights.tolist()})
         terms = commit.replace("linear_terms", linear_terms_table(store.spark, model))
@@ -42,7 +43,7 @@ def fit_linear_model(store: Store, learner: LogisticRegression = LogisticRegress
 def score_incoming(store: Store, incoming: DataFrame) -> DataFrame:
     """Score each submission once with the saved model, replace ``submission_scores`` and return it."""
     if store.marked(FIT_REPORT) is None:
-        raise LookupError("The store holds no linear model. Fit one before scoring.")
+        raise MissingInputError("The store holds no linear model. Fit one before scoring.")
     scores = linear_scores(distinct_submissions(incoming), load_linear_model(store.read("linear_terms")))
     rounded = scores.withColumn("predicted_probability", stored_probability(F.col("predicted_probability")))
     with store.commit() as commit:

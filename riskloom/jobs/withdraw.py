@@ -28,12 +28,12 @@ def cascade_delete(store: Store, site_code: str | None = None, runs_before: date
             "model_runs": runs if runs_before is None else runs.where(F.col("run_timestamp") >= F.lit(runs_before)),
         }
         for name, table in STUDY_TABLES.items():
-            if table.parents and commit.snapshot.parts.get(name):
+            if table.parents and commit.has(name):
                 before[name] = commit.read(name)
                 surviving[name] = join_dimension(before[name], surviving["model_runs"].select(RUN), [RUN], "left_semi")
                 if "patient_id" in table.parents:
                     surviving[name] = surviving[name].join(surviving["patient_records"], "patient_id", "left_semi")
-        after = run_all(store.spark, *[partial(commit.replace, name, rows) for name, rows in surviving.items()])
+        after = run_all(store.spark, *[partial(commit.rewrite, name, rows) for name, rows in surviving.items()])
     return union_all(_tally(name, before[name], rows) for name, rows in zip(surviving, after))
 
 

@@ -2,13 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.dictionary import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from riskloom.functions.numbers import flag
+from riskloom.functions.literals import constant, lookup
 from riskloom.operators.quantiles import quantile, rank_values, squared_deviations, value_counts
 from riskloom.operators.reshape import melt
 from riskloom.operators.small_tables import collect_at_most
@@ -55,21 +55,19 @@ class Preparation(NamedTuple):
         """The terms of any one fold, for their features and levels."""
         return next(iter(self.terms.values()), [])
 
-    def inputs(self) -> list[Column]:
-        """Each term's unscaled input, with missing features filled in."""
-        return [
-            F.coalesce(term.raw_input(), by_fold({fold: terms[index].fill for fold, terms in self.terms.items()}))
-            for index, term in enumerate(self.layout)
-        ]
+    def with_inputs(self, patients: DataFrame) -> DataFrame:
+        """Add ``inputs``, the array of each term's unscaled input, with missing features filled in."""
+        fills = by_fold({fold: [term.fill for term in terms] for fold, terms in self.terms.items()})
+        filled = [F.coalesce(term.raw_input(), F.expr(f"fills[{index}]")) for index, term in enumerate(self.layout)]
+        inputs = F.array(*filled).cast("array<double>")
+        return patients.withColumn("fills", fills).withColumn("inputs", inputs).drop("fills")
 
 
-def by_fold(numbers: Mapping[int, float]) -> Column:
-    """The number that belongs to the row's ``fold``. If all are equal, rows need no such column."""
-    distinct = set(map(float, numbers.values()))
-    if len(distinct) <= 1:
-        return F.lit(min(distinct, default=0.0))
-    entries = ", ".join(f"{fold:d}, {float(number)!r}D" for fold, number in numbers.items())
-    return F.expr(f"map({entries})[fold]")
+def by_fold(values: Mapping[int, Any], data_type: str = "array<double>") -> Column:
+    """The constant that belongs to the row's ``fold``. If there is only one, rows need no such column."""
+    if len(values) == 1:
+        return constant(list(values.values()), f"array<{data_type}>")[0]
+    return lookup("fold", values, data_type)
 
 
 def feature_stats(patients: DataFrame, hold_out: bool = True) -> DataFrame:
@@ -91,7 +89,8 @@ def feature_stats(patients: DataFrame, hold_out: bool = True) -> DataFrame:
             .agg(F.sum("n").alias("n"))
         )
 
-    reaches_quantile = F.expr(f"(n_before + n) * {SPLIT_QUANTILES} DIV n_group > n_before * {SPLIT_QUANTILES} DIV n_group")
+    quantiles_passed = F.expr(f"(n_before + n) * {SPLIT_QUANTILES} DIV n_group")
+    reaches_quantile = quantiles_passed > F.expr(f"n_before * {SPLIT_QUANTILES} DIV n_group")
     is_cut = (reaches_quantile | (F.col("n_before") == 0)) & F.expr("n_before + n < n_group")
     deviation = F.sqrt(squared_deviations() / F.sum("n"))
     numeric = (
@@ -142,38 +141,43 @@ def feature_vectors(patients: DataFrame, preparation: Preparation) -> DataFrame:
     These are ``z_FEATURE`` for each numeric feature, ``one_hot`` over the levels that the fold saw, the names of its
     ``active_terms``, and ``n_unknown``, the number of labels that match no level.
     """
-
-    def standardized(index: int, feature: str) -> Column:
-        fill, center, spread = (
-            by_fold({fold: getattr(terms[index], name) for fold, terms in preparation.terms.items()})
-            for name in ("fill", "center", "spread")
+    folds = preparation.terms.items()
+    fitted = {
+        "centers": by_fold({fold: [term.center for term in terms] for fold, terms in folds}),
+        "spreads": by_fold({fold: [term.spread for term in terms] for fold, terms in folds}),
+        "level_names": by_fold({fold: list(map(_name_if_seen_level, terms)) for fold, terms in folds}, "array<string>"),
+    }
+    standardized = [
+        f"(inputs[{index}] - centers[{index}]) / spreads[{index}] AS z_{feature}"
+        for index, feature in enumerate(NUMERIC_FEATURES)
+    ]
+    return (
+        preparation.with_inputs(patients)
+        .withColumns(fitted)
+        .selectExpr(
+            *patients.columns,
+            *standardized,
+            "array_compact(zip_with(inputs, level_names, (x, name) -> nvl2(name, int(x), NULL))) AS one_hot",
+            "array_compact(zip_with(inputs, level_names, (x, name) -> if(x = 1, name, NULL))) AS active_terms",
         )
-        return (F.coalesce(F.col(feature).cast("double"), fill) - center) / spread
-
-    indicators = []
-    for index, (term, value) in enumerate(zip(preparation.layout, preparation.inputs())):
-        if term.level is not None:
-            was_seen = by_fold({fold: terms[index].mean > 0 for fold, terms in preparation.terms.items()}) == 1
-            indicators.append((term.name, F.when(was_seen, value.cast("int"))))
-    active_terms = F.array_compact(F.array(*[F.when(value == 1, name) for name, value in indicators]).cast("array<string>"))
-    return patients.withColumns(
-        {
-            **{f"z_{feature}": standardized(index, feature) for index, feature in enumerate(NUMERIC_FEATURES)},
-            "one_hot": F.array_compact(F.array(*[value for _, value in indicators]).cast("array<int>")),
-            "active_terms": active_terms,
-        }
-    ).withColumn("n_unknown", len(CATEGORICAL_FEATURES) - F.size("active_terms"))
+        .withColumn("n_unknown", len(CATEGORICAL_FEATURES) - F.size("active_terms"))
+    )
 
 
 def missing_features() -> Column:
     """How many of the row's features are null and have to be filled in."""
-    return sum(flag(F.col(feature).isNull()) for feature in FEATURES)
+    return F.expr(" + ".join(f"int({feature} IS NULL)" for feature in FEATURES))
+
+
+def _name_if_seen_level(term: Term) -> str | None:
+    return term.name if term.level is not None and term.mean > 0 else None
 
 
 def _numeric_term(feature: str, stats: Row | None) -> Term:
     if stats is None:
         return Term(feature, None)
-    return Term(feature, None, stats.median_value, stats.mean_value, stats.scale_value, stats.mean_value, tuple(stats.cuts))
+    median, mean = stats.median_value, stats.mean_value
+    return Term(feature, None, fill=median, center=mean, spread=stats.scale_value, mean=mean, cuts=tuple(stats.cuts))
 
 
 def _level_term(feature: str, level: str, stats: Row | None) -> Term:

@@ -1,11 +1,10 @@
 """The patients that models are fitted on, as a table and as cached numeric blocks."""
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.dictionary import FEATURES, FOLD_COUNT, LABEL, SEED
+from riskloom.errors import MissingInputError
 from riskloom.learning.preparation import Preparation, fit_preparation
 from riskloom.operators.sampling import assign_folds
-from riskloom.session import materialize
+from riskloom.session import materialize, spread_over_cores
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 250_000
+MERGE_FAN_IN = 64
+BLOCK_HEADER = (LABEL, "fold", "position")
 
 
 class Block(NamedTuple):
@@ -36,28 +38,54 @@ class Block(NamedTuple):
         return cls(matrix[0], matrix[1], matrix[2], matrix[3:])
 
 
-@dataclass
+class Model(Protocol):
+    """The fitted models of all folds."""
+
+    def score(self, patients: DataFrame) -> DataFrame:
+        """Add ``probability``, from the model that was fitted without the patient's ``fold``."""
+
+
+class Learner(Protocol):
+    """A frozen dataclass of settings that can fit models."""
+
+    def fit(self, data: "TrainingSet") -> Model:
+        """One model per fold of the training set."""
+
+
 class TrainingSet:
     """Patients with their ``fold`` and their ``position``, from which the fold was dealt.
 
-    Learners fit one model without each fold. With a ``fold_count`` of 1 they fit a single model on everyone.
+    Learners fit one model without each fold. With a ``fold_count`` of 1 they fit a single model on everyone. Several
+    learners may share a training set from different threads.
     """
 
-    patients: DataFrame
-    fold_count: int
-
-    @cached_property
-    def size(self) -> int:
-        """The number of patients."""
-        return self.patients.count()
+    def __init__(self, patients: DataFrame, fold_count: int):
+        self.patients = patients
+        self.fold_count = fold_count
+        self.size = patients.count()
+        self._preparation: Preparation | None = None
+        self._preparing = threading.Lock()
+        self._models: dict[Learner, Model] = {}
 
-    @cached_property
+    @property
     def preparation(self) -> Preparation:
-        """The terms of every model to fit."""
-        preparation = fit_preparation(self.patients, hold_out=self.fold_count > 1)
-        if self.size and not preparation.terms:
-            raise ValueError("Cross-validation needs patients in at least two folds.")
-        return preparation
+        """The terms of every model to fit, fitted on first use."""
+        with self._preparing:
+            if self._preparation is None:
+                self._preparation = fit_preparation(self.patients, hold_out=self.fold_count > 1)
+        if self.size and not self._preparation.terms:
+            raise MissingInputError("Cross-validation needs patients in at least two folds.")
+        return self._preparation
+
+    def model(self, learner: Learner) -> Model:
+        """The learner's models, fitted on first use, so that scoring and explaining can share one fit."""
+        if learner not in self._models:
+            self._models[learner] = learner.fit(self)
+        return self._models[learner]
+
+    def held_out(self) -> DataFrame:
+        """The patients, laid out for applying each fold's model to its own."""
+        return spread_over_cores(self.patients, "fold", "patient_id")
 
     @contextmanager
     def blocks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Iterator[RDD]:
@@ -68,11 +96,10 @@ class TrainingSet:
         """
         cores = self.patients.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
-        columns = [LABEL, "fold", "position", *self.preparation.inputs()]
-        width = len(columns)
+        width = len(BLOCK_HEADER) + len(self.preparation.layout)
         matrices = (
-            self.patients.repartition(tasks, "patient_id")
-            .select(F.array(*columns).alias("numbers"))
+            self.preparation.with_inputs(self.patients.repartition(tasks, "patient_id"))
+            .select(F.concat(F.array(*BLOCK_HEADER).cast("array<double>"), "inputs").alias("numbers"))
             .mapInArrow(_to_bytes, "numbers binary")
             .rdd.map(lambda row: np.frombuffer(row.numbers).reshape(-1, width).T.copy())
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,6 +110,12 @@ class TrainingSet:
             matrices.unpersist()
 
 
+def add_up(partial_sums: RDD) -> list[np.ndarray]:
+    """Add the blocks' lists of arrays entry by entry. Executors merge first, so no one receives more than about 64."""
+    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 2), MERGE_FAN_IN))
+    return partial_sums.treeReduce(lambda some, others: [a + b for a, b in zip(some, others)], depth)
+
+
 def stratified_folds(cohort: DataFrame, fold_count: int = FOLD_COUNT, seed: int = SEED) -> DataFrame:
     """The cohort with the study's folds, which depend only on ids, labels, their number and the seed."""
     return assign_folds(cohort, "patient_id", LABEL, fold_count, seed)
@@ -102,7 +135,7 @@ def whole_cohort_set(cohort: DataFrame) -> TrainingSet:
     """The cohort with nobody held out."""
     data = TrainingSet(cohort.withColumns({"fold": F.lit(1), "position": _shuffled_id()}), fold_count=1)
     if not data.size:
-        raise ValueError("There are no patients to train on.")
+        raise MissingInputError("There are no patients to train on.")
     return data
 
 

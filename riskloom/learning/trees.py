@@ -24,6 +24,11 @@ class Candidates(NamedTuple):
         pairs = [(index, cut) for index, term in enumerate(terms) for cut in (*term.cuts, np.inf)]
         return cls(*map(np.array, zip(*pairs)))
 
+    def without_idle(self) -> "Candidates":
+        """The real splits, followed by a single infinite threshold."""
+        kept = np.append(np.flatnonzero(np.isfinite(self.threshold)), NO_SPLIT)
+        return Candidates(self.term[kept], self.threshold[kept])
+
 
 class Trees(NamedTuple):
     """An ensemble with one array entry per node. Its output is ``offset`` plus the summed leaf values over ``divisor``.

@@ -41,10 +41,11 @@ def number_within(
     Groups of up to ``hot_rows`` rows go through a window. Larger ones are spread over sorted ranges instead.
     """
     windowed = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    hot = materialize(frame.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys))
+    hot = frame.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
     if hot.isEmpty():
         return frame.withColumn(name, windowed)
 
+    hot = materialize(hot)
     ordinary = join_dimension(frame, hot, keys, "left_anti").withColumn(name, windowed)
     spread = number_rows(join_dimension(frame, hot, keys, "left_semi"), [*keys, *order], name)
     starts = spread.groupBy(*keys).agg(F.min(name).alias("_start"))

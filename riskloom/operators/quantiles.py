@@ -71,20 +71,15 @@ def squared_deviations() -> Column:
 
 def quartiles(counts: DataFrame, keys: Sequence[str], decimals: int) -> DataFrame:
     """Per group ``q1``, ``median_value``, ``q3`` and the outlier fences ``lower_fence`` and ``upper_fence``."""
-    exact = (
-        rank_values(counts, keys, decimals)
-        .groupBy(*keys)
-        .agg(quantile(25).alias("q1"), quantile(50).cast("double").alias("median_value"), quantile(75).alias("q3"))
-    )
-    return with_fences(exact)
+    box = {"median_value": quantile(50).cast("double"), **tukey_box(quantile(25), quantile(75))}
+    return rank_values(counts, keys, decimals).groupBy(*keys).agg(*[value.alias(name) for name, value in box.items()])
 
 
-def with_fences(exact_quartiles: DataFrame) -> DataFrame:
-    """Add Tukey's fences to decimal ``q1`` and ``q3``, and only then turn all four into doubles."""
-    q1, q3 = F.col("q1"), F.col("q3")
+def tukey_box(q1: Column, q3: Column) -> dict[str, Column]:
+    """The quartiles and their fences as doubles. The fences are computed first, in the quartiles' own type."""
     reach = (q3 - q1) * F.lit(FENCE_REACH)
-    statistics = {"q1": q1, "q3": q3, "lower_fence": q1 - reach, "upper_fence": q3 + reach}
-    return exact_quartiles.withColumns({name: value.cast("double") for name, value in statistics.items()})
+    box = {"q1": q1, "q3": q3, "lower_fence": q1 - reach, "upper_fence": q3 + reach}
+    return {name: value.cast("double") for name, value in box.items()}
 
 
 def outside_fences(value: Column) -> Column:

@@ -36,9 +36,12 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregation, not a window, so a key with very many rows is reduced before the shuffle.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    others = [F.max_by(column, rank).alias(column) for column in frame.columns if column not in keys]
-    return frame.groupBy(*keys).agg(*others).select(*frame.columns)
+    groups, others = frame.groupBy(*keys), [column for column in frame.columns if column not in keys]
+    if len(order) == 1:
+        # Without structs Spark can use a hash table rather than a sort, as long as the columns have a fixed width.
+        return groups.agg(*[F.max_by(column, order[0]).alias(column) for column in others]).select(*frame.columns)
+    last = groups.agg(F.max_by(F.struct(*others), F.struct(*order)).alias("last"))
+    return last.select(*keys, "last.*").select(*frame.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -26,7 +26,7 @@ def count_scores(
     label: str = "true_label",
     decision: str = "predicted_class",
 ) -> DataFrame:
-    """Per group and ``score``: ``positives``, ``negatives`` and how many of each were given class 1 (``tp``, ``fp``)."""
+    """Per group and ``score``: ``positives``, ``negatives`` and, as ``tp`` and ``fp``, those of each given class 1."""
     positive, decided = F.col(label) == 1, F.col(decision) == 1
     return predictions.groupBy(*keys, F.col(score).cast("decimal(7,6)").alias("score")).agg(
         F.count_if(positive).alias("positives"),

@@ -46,7 +46,8 @@ def run_to_run_shift(runs: DataFrame, predictions: DataFrame) -> DataFrame:
             F.max(F.when(common, F.col("summed_change").cast("double") / F.col("n"))).alias("mean_abs_change"),
             F.max(F.when(common, F.col("largest_change"))).cast("decimal(7,6)").alias("max_abs_change"),
         )
-        .withColumns({"n_added": F.expr("n_run - n_common"), "n_dropped": F.lag("n_run").over(by_run) - F.col("n_common")})
+        .withColumn("n_added", F.col("n_run") - F.col("n_common"))
+        .withColumn("n_dropped", F.lag("n_run").over(by_run) - F.col("n_common"))
         .dropna(subset=["previous_run_id"])
         .select(
             *[RUN, MODEL, "previous_run_id", "n_common", "n_added", "n_dropped"],
@@ -96,6 +97,7 @@ def approx_distinct_profile(runs: DataFrame, predictions: DataFrame) -> DataFram
         .rollup(MODEL, RUN)
         .agg(
             F.sum("n").alias("n_predictions"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("patients", "scores")],
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("distinct_patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("scores")).alias("distinct_scores"),
         )
     )

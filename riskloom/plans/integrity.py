@@ -26,7 +26,9 @@ def constraint_audit(raw: DataFrame, incoming: DataFrame, predictions: DataFrame
     return findings.withColumn("passed", flag(F.col("violations") == 0))
 
 
-def foreign_key_orphans(cohort: DataFrame, runs: DataFrame, predictions: DataFrame, attributions: DataFrame) -> DataFrame:
+def foreign_key_orphans(
+    cohort: DataFrame, runs: DataFrame, predictions: DataFrame, attributions: DataFrame
+) -> DataFrame:
     """For each link between two tables, the child rows and distinct keys that have no parent."""
     tables = {
         "patient_records": cohort,

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.dictionary import BASELINE_MODEL
 from riskloom.functions.classification import RATES, confusion_counts
 from riskloom.functions.wording import title
-from riskloom.operators.quantiles import outside_fences, with_fences
+from riskloom.operators.quantiles import tukey_box
 from riskloom.operators.reshape import melt, union_all, with_overall
 from riskloom.operators.scores import METRICS, count_scores, score_metrics
 from riskloom.plans.runs import MODEL, RUN, in_latest_runs, without_baseline
 
 STABILITY_METRICS = ("roc_auc", "pr_auc", "f1")
+TRUSTED_DECIMALS = 12
 
 
 def metrics_by(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,16 +99,15 @@ def fold_stability(metrics: DataFrame, names: Sequence[str] = STABILITY_METRICS)
     """Box statistics across folds per model and metric, from one row of metrics per model and fold."""
     keys = [MODEL, "metric_name"]
     value = F.col("metric_value")
-    quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys))
-    values = (
-        long_metrics(metrics.dropna(subset=["fold"]), [MODEL], names)
-        .withColumn("quartiles", quartiles)
-        .withColumns({name: F.col("quartiles")[index] for index, name in enumerate(("q1", "median_value", "q3"))})
-    )
-    inside = F.when(~outside_fences(value), value)
-    by_median = Window.partitionBy("metric_name").orderBy("median_value", MODEL)
+    q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
+    # Metrics of small folds are simple fractions, so values right on a fence and equal medians do occur.
+    is_outlier = F.round(F.greatest(F.col("lower_fence") - value, value - F.col("upper_fence")), TRUSTED_DECIMALS) > 0
+    by_median = Window.partitionBy("metric_name").orderBy(F.round("median_value", TRUSTED_DECIMALS), MODEL)
+    inside = F.when(~is_outlier, value)
     return (
-        with_fences(values)
+        long_metrics(metrics.dropna(subset=["fold"]), [MODEL], names)
+        .withColumn("quartiles", F.percentile(value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys)))
+        .withColumns({"median_value": median, **tukey_box(q1, q3)})
         .groupBy(*keys)
         .agg(
             F.count("*").cast("int").alias("n_folds"),
@@ -115,7 +115,7 @@ def fold_stability(metrics: DataFrame, names: Sequence[str] = STABILITY_METRICS)
             *[F.max(name).alias(name) for name in ("q1", "median_value", "q3")],
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.count_if(outside_fences(value)).cast("int").alias("n_outliers"),
+            F.count_if(is_outlier).cast("int").alias("n_outliers"),
         )
         .withColumn("median_order", F.row_number().over(by_median))
     )

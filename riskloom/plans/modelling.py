@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from riskloom.dictionary import FEATURES, FOLD_COUNT, LABEL, LINEAR_MODEL, NUMERIC_FEATURES, SEED
 from riskloom.functions.classification import decide
 from riskloom.learning.linear import LinearModel, load_linear_model
-from riskloom.learning.lineup import Learner, held_out_predictions, per_feature
+from riskloom.learning.lineup import held_out_predictions, per_feature
 from riskloom.learning.logistic import LogisticRegression, fit_together
 from riskloom.learning.preparation import NO_FOLD, feature_stats, feature_vectors, fit_preparation, missing_features
-from riskloom.learning.training_set import TrainingSet, cross_validation_set, whole_cohort_set
+from riskloom.learning.training_set import Learner, TrainingSet, cross_validation_set, whole_cohort_set
 from riskloom.learning.tree_model import load_forest
 from riskloom.operators.small_tables import local_table
 from riskloom.plans.runs import current_predictions, in_latest_runs, of_types
+from riskloom.session import spread_over_cores
 
 STANDARDIZED = [f"z_{feature}" for feature in NUMERIC_FEATURES]
 C_VALUES = ("1", "0.01", "0.0001")
@@ -60,7 +61,7 @@ def cross_validate(cohort: DataFrame, learner: Learner, fold_count: int = FOLD_C
 
 def held_out_attributions(data: TrainingSet, learner: Learner, output_name: str = "model_output") -> DataFrame:
     """Explain every patient, a row per feature, with the model that was fitted without their fold."""
-    return per_feature(learner.fit(data).explain(data.patients)).select(
+    return per_feature(data.model(learner).explain(data.held_out())).select(
         "patient_id", "feature_name", "fold", "shap_value", "base_value", F.col("model_output").alias(output_name)
     )
 
@@ -112,6 +113,6 @@ def linear_attributions(cohort: DataFrame, linear_terms: DataFrame) -> DataFrame
 def tree_attributions(cohort: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """Split a supplied forest's probability into exact Shapley values per feature."""
     patients = cohort.select("patient_id", *FEATURES, F.lit(NO_FOLD).alias("fold"))
-    return per_feature(load_forest(tree_nodes).explain(patients)).select(
+    return per_feature(load_forest(tree_nodes).explain(spread_over_cores(patients, "patient_id"))).select(
         "patient_id", "feature_name", "shap_value", "base_value", F.col("model_output").alias("predicted_probability")
     )

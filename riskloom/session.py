@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,12 +39,16 @@ def shared_folder(spark: SparkSession) -> str:
     Clusters name it in ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlsplit(configured).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskloom-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,6 +62,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_over_cores(frame: DataFrame, *order: str) -> DataFrame:
+    """Before costly work per row, split a scan or checkpoint that has fewer partitions than there are cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartitionByRange(cores, *order) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> Iterator[Result]:
     """Submit independent actions together, under the caller's job group, and yield their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

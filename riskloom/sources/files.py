@@ -13,6 +13,10 @@ class Folder:
         self._folder = self._path_class(str(path))
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The folder's full address, which means the same in any working directory."""
+        return self._system.makeQualified(self._folder).toString()
+
     def absolute_path(self) -> str:
         """The folder's full path, without scheme and host."""
         return self._system.makeQualified(self._folder).toUri().getPath()

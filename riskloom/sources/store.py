@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import ConflictError, IntegrityError
 from riskloom.operators.constraints import allowed_label, count_orphans, count_violations, not_null
 from riskloom.operators.reshape import union_all
 from riskloom.operators.small_tables import local_table
@@ -23,14 +24,6 @@ from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import table_path
 
 
-class IntegrityError(RuntimeError):
-    """Written rows failed a check, so they were not committed."""
-
-
-class ConflictError(RuntimeError):
-    """Another job changed a table that this one read or wrote. Running it again is safe."""
-
-
 class Part(NamedTuple):
     """Files of a table: exactly one slice, or rows of any slices except those that were replaced since."""
 
@@ -82,13 +75,18 @@ class Commit:
         self.snapshot = snapshot
         self.used_tables: set[str] = set()
         self.new_marks: dict[str, Any] = {}
-        self.new_rows: list[tuple[str, DataFrame]] = []
+        self._new_rows: list[tuple[str, DataFrame]] = []
 
     def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
         """A table with this commit's changes so far."""
         self.used_tables.add(name)
         return self.snapshot.read(name, slices)
 
+    def has(self, name: str) -> bool:
+        """Whether anything was ever written to a table."""
+        self.used_tables.add(name)
+        return bool(self.snapshot.parts.get(name))
+
     def next_id(self, name: str, column: str) -> int:
         """One above the highest id in a table; 1 for an empty one."""
         return (self.read(name).agg(F.max(column)).first()[0] or 0) + 1
@@ -103,18 +101,20 @@ class Commit:
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet files. They are not copied, and no later change touches them."""
-        self._parts(name)[:] = [Part(path)]
+        self._parts(name)[:] = [Part(Folder(self.snapshot.spark, path).url())]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        folder, typed = self._new_folder(name), _typed(name, rows)
-        typed.write.parquet(folder)
-        return self._add(name, typed, [Part(folder)])
+        return self._note_new(name, self._write(name, rows))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace all rows of a table."""
+        """Replace all rows of a table with new ones."""
+        return self._note_new(name, self.rewrite(name, rows))
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with rows that it held already. They are not validated, so old faults do not block this."""
         self._parts(name).clear()
-        return self.append(name, rows)
+        return self._write(name, rows)
 
     def replace_slices(self, name: str, rows: DataFrame, slices: Collection[int]) -> DataFrame:
         """Replace some slices, such as a few runs, without rewriting the others. A slice may end up empty."""
@@ -129,13 +129,13 @@ class Commit:
             for part in self._parts(name)
             if part.slice not in slices
         ]
-        return self._add(name, typed, [Part(f"{folder}/slice={key}", key) for key in written])
+        return self._note_new(name, self._add(name, typed, [Part(f"{folder}/slice={key}", key) for key in written]))
 
     def validate(self) -> None:
         """Fail if new rows break their table's keys, required values, labels or links to parent tables."""
-        if not self.new_rows:
+        if not self._new_rows:
             return
-        findings = union_all(finding for name, rows in self.new_rows for finding in self._findings(name, rows))
+        findings = union_all(finding for name, rows in self._new_rows for finding in self._findings(name, rows))
         if broken := findings.where(F.col("violations") > 0).collect():
             raise IntegrityError("; ".join(f"{row.violations:,} rows break {row.rule}" for row in broken))
 
@@ -157,11 +157,18 @@ class Commit:
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/{name}/{uuid.uuid4().hex}"
 
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        folder, typed = self._new_folder(name), _typed(name, rows)
+        typed.write.parquet(folder)
+        return self._add(name, typed, [Part(folder)])
+
     def _add(self, name: str, written: DataFrame, parts: list[Part]) -> DataFrame:
         self._parts(name).extend(parts)
-        read_back = written.sparkSession.read.schema(written.schema).parquet(*[part.path for part in parts])
-        self.new_rows.append((name, read_back))
-        return read_back
+        return self.snapshot.spark.read.schema(written.schema).parquet(*[part.path for part in parts])
+
+    def _note_new(self, name: str, rows: DataFrame) -> DataFrame:
+        self._new_rows.append((name, rows))
+        return rows
 
 
 class Store:
@@ -169,7 +176,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, validate: bool = False):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).url()
         self.validate = validate
         self._log = Folder(spark, f"{self.root}/_commits")
         self._version = max((int(name[:-5]) for name in self._log.names() if name.endswith(".json")), default=0)
@@ -206,7 +213,8 @@ class Store:
         merged = Snapshot(self.spark, listing)
         if changed := [name for name in commit.used_tables if merged.parts.get(name) != before.parts.get(name)]:
             raise ConflictError(f"Another job has changed {', '.join(sorted(changed))}.")
-        merged.parts.update({name: parts for name, parts in commit.snapshot.parts.items() if name in commit.used_tables})
+        for name in commit.used_tables & commit.snapshot.parts.keys():
+            merged.parts[name] = commit.snapshot.parts[name]
         merged.marks.update(commit.new_marks)
         self._log.create_text(_commit_file(version + 1), merged.listing())
 
@@ -234,4 +242,5 @@ def _commit_file(version: int) -> str:
 def _typed(name: str, rows: DataFrame) -> DataFrame:
     columns = TABLES[name].columns
     audit_trail = [f"`{column}`" for column in rows.columns if column not in columns]
-    return rows.selectExpr(*[f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()], *audit_trail)
+    declared = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()]
+    return rows.selectExpr(*declared, *audit_trail)

@@ -22,9 +22,11 @@ def stream_load_lines(lines: DataFrame, store: Store, every: str | None = None)
 
     def write(commit: Commit, batch: DataFrame) -> None:
         def append_new(table: str, rows: DataFrame) -> None:
-            files = batch.select("file_name").distinct()
-            known = join_dimension(commit.read(table).select(*LINE_KEY), files, ["file_name"], "left_semi")
-            commit.append(table, rows.join(known, LINE_KEY, "left_anti"))
+            if commit.has(table):
+                files = batch.select("file_name").distinct()
+                known = join_dimension(commit.read(table).select(*LINE_KEY), files, ["file_name"], "left_semi")
+                rows = rows.join(known, LINE_KEY, "left_anti")
+            commit.append(table, rows)
 
         run_all(
             store.spark,

@@ -35,7 +35,9 @@ def stream_quality_counters(
     return start_stream(counters, store, "quality_counters", write, "complete", every)
 
 
-def stream_run_metrics(predictions: DataFrame, runs: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_run_metrics(
+    predictions: DataFrame, runs: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``live_run_metrics``: each run's confusion counts, rates and Brier score while it is still writing."""
     error = (F.col("predicted_probability") - F.col("true_label")).cast("decimal(7,6)")
     sums = predictions.groupBy(RUN).agg(

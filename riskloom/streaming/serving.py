@@ -1,14 +1,12 @@
 """Serving tables that hold one current row per patient. The table itself is the state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.learning.linear import load_linear_model
 from riskloom.plans.modelling import linear_scores
 from riskloom.plans.runs import RUN, in_runs
-from riskloom.sources.store import Store
+from riskloom.sources.store import Commit, Store
 from riskloom.streaming.sink import start_stream, upsert
 
 
@@ -16,14 +14,20 @@ def stream_score_patients(
     incoming: DataFrame, linear_terms: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``current_risk``: the score of each patient's most recent examination, whatever the order of arrival."""
-    scores = linear_scores(incoming, load_linear_model(linear_terms))
-    write = partial(upsert, table="current_risk", newest=["examined_at", "submission_id"])
-    return start_stream(scores, store, "score_patients", write, every=every)
+    model = load_linear_model(linear_terms)
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        upsert(commit, "current_risk", linear_scores(batch, model), newest=["examined_at", "submission_id"])
+
+    return start_stream(incoming, store, "score_patients", write, every=every)
 
 
 def stream_latest_predictions(
     predictions: DataFrame, runs: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``latest_predictions``: per model and patient, the prediction of the highest registered run."""
-    write = partial(upsert, table="latest_predictions", newest=[RUN, "prediction_id"])
-    return start_stream(in_runs(predictions, runs), store, "latest_predictions", write, every=every)
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        upsert(commit, "latest_predictions", in_runs(batch, runs), newest=[RUN, "prediction_id"])
+
+    return start_stream(predictions, store, "latest_predictions", write, every=every)

@@ -48,7 +48,7 @@ def start_stream(
     )
 
 
-def upsert(commit: Commit, batch: DataFrame, table: str, newest: Sequence[str]) -> None:
+def upsert(commit: Commit, table: str, batch: DataFrame, newest: Sequence[str]) -> None:
     """Merge a batch into a serving table, keeping per key the row that sorts last by ``newest``.
 
     Only the slices that the batch touches are read and rewritten, and a serving table has at most 1,024.

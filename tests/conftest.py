@@ -5,6 +5,9 @@ import pytest
 
 from riskloom.session import build_session
 from riskloom.sources.store import Store
+from tests.odd_tables import write_odd_tables
+
+pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +30,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    data_dir = tmp_path_factory.mktemp("odd")
+    write_odd_tables(spark, data_dir)
+    return str(data_dir)
+
+
+@pytest.fixture(params=["odd", "generated"])
+def data_dir(request) -> str:
+    """Each of the two small data folders in turn."""
+    if request.param == "odd":
+        return request.getfixturevalue("odd_dir")
+    return str(request.getfixturevalue("data_root") / "sf0.001")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"), validate=True)
