@@ -9,11 +9,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.dictionary import FOLD_COUNT, SEED
+from riskloom.dictionary import CODE_LABELS, FOLD_COUNT, SEED
 from riskloom.errors import StudyError
 from riskloom.jobs import attributions, clean, evaluate, explain, export, load, profile, report, serve, study, withdraw
 from riskloom.jobs.train import Training, train_models
 from riskloom.learning.lineup import EXPLAINABLE_MODELS, study_lineup
+from riskloom.plans.cohort import filter_cohort
 from riskloom.plans.quality import EXPECTED_ROWS
 from riskloom.queries.catalog import all_queries
 from riskloom.session import build_session
@@ -51,6 +52,9 @@ OPTIONS = {
     "--run-time": {"type": utc_time, "help": "stamp of the stored rows, by default now; repeat it to retry a job"},
     "--expected-rows": {"type": int, "default": EXPECTED_ROWS, "help": "size that the sites announced"},
     "--strict": {"action": "store_true", "help": "fail if any record is rejected"},
+    "--sex": {"nargs": "+", "choices": list(CODE_LABELS["sex"].values())},
+    "--pain": {"nargs": "+", "choices": list(CODE_LABELS["cp"].values())},
+    "--ages": {"nargs": 2, "type": int, "metavar": ("FROM", "TO")},
     "--seed": {"type": int, "default": SEED},
     "--folds": {"type": int, "default": FOLD_COUNT},
     "--code-version": {"help": "commit to record with each run"},
@@ -76,7 +80,7 @@ COMMAND_OPTIONS = {
     "clean": ["--store", "--delivery", "--run-time", "--expected-rows", "--strict"],
     "merge": ["--store", "--delivery", "--strict"],
     "report": ["--store", "--output"],
-    "profile": ["--store", "--output"],
+    "profile": ["--store", "--output", "--sex", "--pain", "--ages"],
     "train": ["--store", "--models", *TRAINING_OPTIONS],
     "evaluate": ["--store", "--output"],
     "explain": ["--store", "--output", "--explain", *TRAINING_OPTIONS],
@@ -88,6 +92,7 @@ COMMAND_OPTIONS = {
     "withdraw": ["--store", "--site", "--runs-before"],
     "stream": ["stream", "--store", "--data", "--every"],
     "show": ["table", "--store", "--save"],
+    "unused": ["--store"],
     "query": ["query", "--data", "--save"],
 }
 
@@ -131,8 +136,9 @@ class Commands:
         return report.publish_quality_report(checks, cohort, self._args.output)
 
     def profile(self) -> DataFrame:
-        """Publish the tables that describe the cohort."""
-        return profile.profile_cohort(self._store.read("patient_records"), self._args.output)
+        """Publish the tables that describe the cohort, or the part of it that passes the filters."""
+        patients = filter_cohort(self._store.read("patient_records"), self._args.sex, self._args.pain, self._args.ages)
+        return profile.profile_cohort(patients, self._args.output)
 
     def train(self) -> DataFrame:
         """Cross-validate classifiers and store each as a new run."""
@@ -184,6 +190,11 @@ class Commands:
         """Show or save a table of the store."""
         return self._store.read(self._args.table)
 
+    def unused(self) -> None:
+        """List the store's folders that hold only replaced or withdrawn rows, so that you can remove them."""
+        for folder in self._store.unused_folders():
+            print(folder)
+
     def query(self) -> DataFrame:
         """Run one analysis over a folder of tables, which stays as it is."""
         return all_queries()[self._args.query](self._spark, self._args.data)

@@ -5,6 +5,7 @@ see all of the job's changes together, so a stopped job leaves nothing half done
 """
 
 import json
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator
@@ -23,6 +24,9 @@ from riskloom.sources.files import Folder
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import table_path
 
+# Streams of one application take turns in numbering their commits.
+_COMMITTING = threading.Lock()
+
 
 class Part(NamedTuple):
     """Files of a table: exactly one slice, or rows of any slices except those that were replaced since."""
@@ -209,6 +213,24 @@ class Store:
         yield commit
         if self.validate:
             commit.validate()
+        with _COMMITTING:
+            self._publish(commit, before)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current tables do not use. They may be removed while no job is running."""
+        used = {part.path for parts in self.snapshot().parts.values() for part in parts}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        unused = []
+        for name in sorted(TABLES.keys() & Folder(self.spark, self.root).names()):
+            for folder in self._subfolders(f"{self.root}/{name}"):
+                unused += self._subfolders(folder) if folder in partly_used else [folder]
+        return [folder for folder in unused if folder not in used]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if not name.startswith("_")]
+
+    def _publish(self, commit: Commit, before: Snapshot) -> None:
+        """Apply a commit on top of whatever other jobs have committed since it began."""
         version, listing = self._newest()
         merged = Snapshot(self.spark, listing)
         if changed := [name for name in commit.used_tables if merged.parts.get(name) != before.parts.get(name)]:

@@ -16,5 +16,5 @@ def stop_after(patch, module, name):
     patch.setattr(module, name, then_stop)
 
 
-def read_extract(release: str, name: str) -> pd.DataFrame:
+def read_with_pandas(release: str, name: str) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(Path(release, name).glob("*.csv"))), ignore_index=True)

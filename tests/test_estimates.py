@@ -71,7 +71,7 @@ def test_auc_bounds_enclose_the_truth(spark, data_dir, predictions):
     for row in evaluation.approx_run_auc(spark, data_dir).collect():
         rows = groups.pop((row.model_run_id, row.fold))
         assert 0 <= row.auc_low <= row.auc_high <= min(1, row.auc_low + 0.004)
-        assert row.auc_low - 1e-12 <= auc(rows.true_label, rows.score) <= row.auc_high + 1e-12
+        assert row.auc_low <= auc(rows.true_label, rows.score) <= row.auc_high
         assert row.roc_auc == pytest.approx((row.auc_low + row.auc_high) / 2)
         assert (row.n_positive, row.n_negative) == (rows.true_label.sum(), (1 - rows.true_label).sum())
     assert all(rows.true_label.nunique() == 1 for rows in groups.values())
@@ -81,7 +81,8 @@ def test_crowded_scores_are_judged_exactly(spark):
     scores = [Decimal(millionths) / 10**6 for millionths in range(500_100, 500_200)]
     rows = [{"predicted_probability": score, "true_label": int(score >= scores[50])} for score in scores]
     bounds = approx_run_auc(table(spark, "model_predictions", rows)).collect()
-    assert [(row.auc_low, row.auc_high) for row in bounds] == [(1, 1), (1, 1)]
+    assert [(row.roc_auc, row.auc_high) for row in bounds] == [(1, 1), (1, 1)]
+    assert all(row.auc_low > 1 - 1e-12 for row in bounds)
 
 
 def test_distinct_counts_are_close_at_every_level(spark, data_dir, predictions):

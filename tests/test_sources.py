@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -71,6 +72,18 @@ def test_overlapping_commits_conflict_only_on_a_shared_table(spark, store):
     assert [rows.count() for rows in store.read_all("model_runs", "raw_records")] == [2, 1]
 
 
+def test_a_store_works_without_the_folders_that_it_calls_unused(spark, tmp_path):
+    store, name = Store(spark, tmp_path), "patient_attributions"
+    for runs in ([1, 2], [2], [2]):
+        with store.commit() as commit:
+            commit.replace_slices(name, table(spark, name, [{"model_run_id": run} for run in runs]), runs)
+            commit.replace("model_runs", table(spark, "model_runs", [{}]))
+    assert len(store.unused_folders()) == 4
+    for folder in store.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert [rows.count() for rows in store.read_all(name, "model_runs")] == [2, 1]
+
+
 def test_only_a_finished_release_becomes_current(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_release(spark, tmp_path)
@@ -88,7 +101,7 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     texts += ["a\nb", "a\r\nb", "a\rb", "back\\", '\\"']
     rows = local_table(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, id int, z string")
     write_csv(rows, str(tmp_path / "csv"))
-    assert rows_of(read_csv(spark, str(tmp_path / "csv"), rows.schema)) == rows_of(rows)
+    assert rows_of(read_csv(spark, str(tmp_path / "csv"))) == rows_of(rows)
 
 
 def test_delivered_files_are_numbered_by_line_even_when_split(spark, spark_settings, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.dictionary import LABEL
-from riskloom.learning import training_set
+from riskloom.learning import boosting, training_set
 from riskloom.learning.boosting import GradientBoosting, rank_without
 from riskloom.learning.calibrated import CalibratedBoosting
 from riskloom.learning.forest import RandomForest
@@ -143,6 +143,18 @@ def test_a_fold_does_not_influence_its_own_model_nor_does_the_partitioning(data,
     assert rows_of(model.score(data.patients.where(own)), "patient_id", "probability") == expected
 
 
+def test_boosting_survives_losing_its_cache_after_every_pass(spark, data, monkeypatch):
+    def add_up_then_lose_cache(partial_sums):
+        sums = training_set.add_up(partial_sums)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return sums
+
+    expected = data.model(SMALL_BOOSTING).trees[1]
+    monkeypatch.setattr(boosting, "add_up", add_up_then_lose_cache)
+    assert SMALL_BOOSTING.fit(data).trees[1].value.tolist() == expected.value.tolist()
+
+
 @pytest.mark.parametrize("labels", [[], [1, 1, 1]], ids=["nobody", "one class"])
 def test_degenerate_cohorts_are_scored(spark, labels):
     data = cross_validation_set(table(spark, "patient_records", [{LABEL: label} for label in labels]))
