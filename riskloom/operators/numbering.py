@@ -9,8 +9,6 @@ from riskloom.functions.literals import constant
 from riskloom.operators.small_tables import join_dimension
 from riskloom.session import materialize
 
-HOT_GROUP_ROWS = 100_000
-
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an order without ties.
@@ -34,18 +32,17 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
 
 
 def number_within(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, hot_rows: int = HOT_GROUP_ROWS
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, hot: DataFrame | None
 ) -> DataFrame:
     """Number the rows of each group from 1 in an order without ties. Keys must not be null.
 
-    Groups of up to ``hot_rows`` rows go through a window. Larger ones are spread over sorted ranges instead.
+    Ordinary groups go through a window. Those that ``hot_groups`` found are spread over sorted ranges instead.
     """
     windowed = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    hot = frame.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
-    if hot.isEmpty():
+    if hot is None:
         return frame.withColumn(name, windowed)
 
-    hot = materialize(hot)
+    hot = hot.select(*keys)
     ordinary = join_dimension(frame, hot, keys, "left_anti").withColumn(name, windowed)
     spread = number_rows(join_dimension(frame, hot, keys, "left_semi"), [*keys, *order], name)
     starts = spread.groupBy(*keys).agg(F.min(name).alias("_start"))

@@ -21,7 +21,7 @@ def run_to_run_shift(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     last = F.lag(F.struct(RUN, probability, decided)).over(Window.partitionBy(MODEL, "patient_id").orderBy(RUN))
     change = F.abs(probability - F.col("last.predicted_probability"))
     moves = (
-        current_predictions(in_runs(predictions, runs))
+        current_predictions(in_runs(predictions, runs), [MODEL, RUN])
         .withColumn("last", last)
         .groupBy(MODEL, RUN, F.col(f"last.{RUN}").alias("last_run_id"))
         .agg(
@@ -59,24 +59,25 @@ def run_to_run_shift(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 def misclassified_patients(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The patients whom a latest run missed or flagged wrongly, with the models that erred and the worst of them."""
     probability = F.col("predicted_probability")
-    is_wrong = F.col("predicted_class") != F.col("true_label")
     mistake = F.struct((-F.abs(probability - F.col("true_label"))).alias("closeness"), MODEL, probability)
-    worst = F.col("mistakes")[0]
+    errors = ["false negative", "false positive"]
+    worst_first = [F.sort_array(F.collect_list(F.when(outcome() == error, mistake))).alias(error) for error in errors]
+    worst, n_wrong = F.col("mistakes")[0], F.size("mistakes")
     return (
         in_latest_runs(predictions, without_baseline(runs))
-        .groupBy("patient_id", "true_label", "predicted_class")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.when(is_wrong, mistake))).alias("mistakes"))
-        .withColumn("n_models", F.sum("n").over(Window.partitionBy("patient_id")))
-        .where(is_wrong)
+        .groupBy("patient_id")
+        .agg(F.count("*").cast("int").alias("n_models"), *worst_first)
+        .unpivot(["patient_id", "n_models"], errors, "outcome", "mistakes")
+        .where(n_wrong > 0)
         .select(
             "patient_id",
-            outcome().alias("outcome"),
-            F.col("n_models").cast("int"),
-            F.col("n").cast("int").alias("n_wrong"),
+            "outcome",
+            "n_models",
+            n_wrong.alias("n_wrong"),
             F.sort_array(f"mistakes.{MODEL}").alias("wrong_models"),
             worst[MODEL].alias("worst_model"),
             worst["predicted_probability"].alias("worst_probability"),
-            (F.col("n") == F.col("n_models")).alias("all_wrong"),
+            (n_wrong == F.col("n_models")).alias("all_wrong"),
         )
     )
 

@@ -25,7 +25,7 @@ SELECTED_ABOVE = 1e-6
 
 def patients_with_stored_folds(cohort: DataFrame, runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The cohort patients whom the latest linear run scored, each with the fold that held them out."""
-    stored = current_predictions(in_latest_runs(predictions, of_types(runs, LINEAR_MODEL)))
+    stored = current_predictions(in_latest_runs(predictions, of_types(runs, LINEAR_MODEL)), run_keys=[])
     return cohort.select("patient_id", *FEATURES, LABEL).join(stored.select("patient_id", "fold"), "patient_id")
 
 

@@ -1,5 +1,7 @@
 """Choosing runs from the registry, and narrowing predictions or contributions down to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +45,12 @@ def in_latest_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return in_runs(rows, latest_runs(runs))
 
 
-def current_predictions(predictions: DataFrame) -> DataFrame:
-    """One prediction per run and patient. Should one be stored twice, the higher id counts."""
-    keys = [*RUN_AND_PATIENT, MODEL] if MODEL in predictions.columns else RUN_AND_PATIENT
-    return last_per_key(predictions, keys, ["prediction_id"])
+def current_predictions(predictions: DataFrame, run_keys: Sequence[str] = (RUN,)) -> DataFrame:
+    """One prediction per run and patient. Should one be stored twice, the higher id counts.
+
+    ``run_keys`` tell the runs apart. A single run needs none, and a join on the patient then reuses the shuffle.
+    """
+    return last_per_key(predictions, [*run_keys, "patient_id"], ["prediction_id"])
 
 
 def current_attributions(attributions: DataFrame, *more_keys: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.numbering import number_within
+from riskloom.operators.skew import hot_groups
 from riskloom.session import materialize
 from riskloom.sources.files import Folder
 
@@ -29,5 +30,6 @@ def read_delivery(spark: SparkSession, folder: str, default_site: str = "unknown
         )
     )
     site = F.when(F.col("file_name").contains("/"), F.substring_index("file_name", "/", 1)).otherwise(default_site)
-    numbered = number_within(lines, ["file_name"], ["split_start", "read_order"], "line_no")
+    long_files = hot_groups(lines.groupBy("file_name").count())
+    numbered = number_within(lines, ["file_name"], ["split_start", "read_order"], "line_no", long_files)
     return numbered.select("file_name", "line_no", site.alias("site_code"), "line_text", "sent_at")

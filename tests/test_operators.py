@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskloom.operators import skew
 from riskloom.operators.isotonic import isotonic_fit
 from riskloom.operators.numbering import number_rows, number_within
 from riskloom.operators.quantiles import quantile, rank_values, value_counts
@@ -35,10 +36,27 @@ def test_an_empty_table_can_be_numbered(spark):
     assert number_rows(spark.range(0), ["id"], "number").collect() == []
 
 
-def test_a_hot_group_is_numbered_like_any_other_but_in_several_tasks(spark):
+@pytest.fixture
+def skewed(spark, monkeypatch):
+    """Rows of which two thirds have the key -1, which counts as hot."""
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 100)
     rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id") % 50))
+    return rows, skew.hot_groups(rows.groupBy("key").count())
+
+
+def test_a_hot_key_is_joined_like_any_other_but_in_several_tasks(skewed, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, hot = skewed
+    totals = rows.where("key < 40").groupBy("key").agg(F.sum("id").alias("total"))
+    joined = skew.join_salted(rows, totals, ["key"], hot, "id")
+    assert rows_of(joined) == rows_of(rows.join(totals, "key"))
+    assert joined.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_hot_group_is_numbered_like_any_other_but_in_several_tasks(skewed):
+    rows, hot = skewed
     order = [(F.col("id") % 11).desc(), "id"]
-    numbered = number_within(rows, ["key"], order, "number", hot_rows=100)
+    numbered = number_within(rows, ["key"], order, "number", hot)
     in_a_window = F.row_number().over(Window.partitionBy("key").orderBy(*order))
     assert rows_of(numbered) == rows_of(rows.withColumn("number", in_a_window))
     assert numbered.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1

@@ -2,6 +2,7 @@
 
 import pytest
 
+from riskloom.operators import skew
 from riskloom.queries import intake
 from riskloom.queries.catalog import all_queries, equivalent_sql
 from tests.comparison import assert_matches_sql
@@ -12,6 +13,12 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), equivalent_sql(name), data_dir)
 
 
+@pytest.mark.parametrize("name", ["duplicate_record_groups", "attributions_extract"])
+def test_splitting_hot_groups_changes_no_result(spark, odd_dir, name, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
+    assert_matches_sql(all_queries()[name](spark, odd_dir), equivalent_sql(name), odd_dir)
+
+
 def test_checks_match_apart_from_their_wording(spark, data_dir):
     checks = intake.quality_check_batch(spark, data_dir).drop("check_detail")
     assert_matches_sql(checks, equivalent_sql("quality_check_results"), data_dir)
