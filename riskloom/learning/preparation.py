@@ -148,7 +148,7 @@ def feature_vectors(patients: DataFrame, preparation: Preparation) -> DataFrame:
         "level_names": by_fold({fold: list(map(_name_if_seen_level, terms)) for fold, terms in folds}, "array<string>"),
     }
     standardized = [
-        f"(inputs[{index}] - centers[{index}]) / spreads[{index}] AS z_{feature}"
+        f"(get(inputs, {index}) - centers[{index}]) / spreads[{index}] AS z_{feature}"
         for index, feature in enumerate(NUMERIC_FEATURES)
     ]
     return (

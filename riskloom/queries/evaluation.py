@@ -1,4 +1,4 @@
-"""Judging the stored runs by their held-out predictions."""
+"""Assessing the stored runs by their held-out predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,6 +5,7 @@ see all of the job's changes together, so a stopped job leaves nothing half done
 """
 
 import json
+import re
 import threading
 import uuid
 from collections import defaultdict
@@ -24,6 +25,8 @@ from riskloom.sources.files import Folder
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import table_path
 
+OWN_FOLDER = re.compile(r"[0-9a-f]{32}|slice=-?[0-9]+")
+
 # Streams of one application take turns in numbering their commits.
 _COMMITTING = threading.Lock()
 
@@ -39,9 +42,10 @@ class Part(NamedTuple):
 class Snapshot:
     """The store at one moment: each table's parts, and marks by which jobs remember what they have finished."""
 
-    def __init__(self, spark: SparkSession, listing: str):
+    def __init__(self, spark: SparkSession, root: str, listing: str):
         content = json.loads(listing)
         self.spark = spark
+        self.root = root
         self.marks: dict[str, Any] = content.get("marks", {})
         self.parts = {
             name: [Part(path, key, tuple(replaced)) for path, key, replaced in parts]
@@ -52,13 +56,17 @@ class Snapshot:
         """The snapshot as it is stored."""
         return json.dumps({"tables": self.parts, "marks": self.marks}, sort_keys=True)
 
+    def locate(self, path: str) -> str:
+        """A part's full address. Only adopted files are listed with one, so a store can be moved or copied."""
+        return path if ":/" in path else f"{self.root}/{path}"
+
     def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
         """A table, or only some slices of it. A table that was never written is empty."""
         table = TABLES[name]
         paths_by_replaced = defaultdict(list)
         for part in self.parts.get(name, []):
             if slices is None or part.slice is None or part.slice in slices:
-                paths_by_replaced[part.replaced].append(part.path)
+                paths_by_replaced[part.replaced].append(self.locate(part.path))
         scans = []
         for replaced, paths in paths_by_replaced.items():
             scan = self.spark.read.schema(table.ddl).parquet(*paths)
@@ -74,8 +82,7 @@ class Commit:
     audit trail, but are not part of the table.
     """
 
-    def __init__(self, root: str, snapshot: Snapshot):
-        self._root = root
+    def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
         self.used_tables: set[str] = set()
         self.new_marks: dict[str, Any] = {}
@@ -122,9 +129,10 @@ class Commit:
 
     def replace_slices(self, name: str, rows: DataFrame, slices: Collection[int]) -> DataFrame:
         """Replace some slices, such as a few runs, without rewriting the others. A slice may end up empty."""
-        folder, typed = self._new_folder(name), _typed(name, rows)
-        typed.withColumn("slice", F.expr(TABLES[name].slice_key)).write.partitionBy("slice").parquet(folder)
-        entries = Folder(rows.sparkSession, folder).names()
+        folder, typed = _new_folder(name), _typed(name, rows)
+        address = self.snapshot.locate(folder)
+        typed.withColumn("slice", F.expr(TABLES[name].slice_key)).write.partitionBy("slice").parquet(address)
+        entries = Folder(rows.sparkSession, address).names()
         written = [int(entry.removeprefix("slice=")) for entry in entries if entry.startswith("slice=")]
         if strays := set(written) - set(slices):
             raise IntegrityError(f"Rows for {name} belong to slices that are not being replaced: {sorted(strays)}.")
@@ -158,17 +166,15 @@ class Commit:
         self.used_tables.add(name)
         return self.snapshot.parts.setdefault(name, [])
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self._root}/{name}/{uuid.uuid4().hex}"
-
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        folder, typed = self._new_folder(name), _typed(name, rows)
-        typed.write.parquet(folder)
+        folder, typed = _new_folder(name), _typed(name, rows)
+        typed.write.parquet(self.snapshot.locate(folder))
         return self._add(name, typed, [Part(folder)])
 
     def _add(self, name: str, written: DataFrame, parts: list[Part]) -> DataFrame:
         self._parts(name).extend(parts)
-        return self.snapshot.spark.read.schema(written.schema).parquet(*[part.path for part in parts])
+        addresses = [self.snapshot.locate(part.path) for part in parts]
+        return self.snapshot.spark.read.schema(written.schema).parquet(*addresses)
 
     def _note_new(self, name: str, rows: DataFrame) -> DataFrame:
         self._new_rows.append((name, rows))
@@ -183,7 +189,8 @@ class Store:
         self.root = Folder(spark, root).url()
         self.validate = validate
         self._log = Folder(spark, f"{self.root}/_commits")
-        self._version = max((int(name[:-5]) for name in self._log.names() if name.endswith(".json")), default=0)
+        commits = [name.removesuffix(".json") for name in self._log.names() if name.endswith(".json")]
+        self._version = max(map(int, commits), default=0)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -200,7 +207,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The store as of its newest commit."""
-        return Snapshot(self.spark, self._newest()[1])
+        return self._newest()[1]
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -208,8 +215,8 @@ class Store:
 
         Jobs that use different tables can run at the same time; those that share one raise ``ConflictError``.
         """
-        listing = self._newest()[1]
-        before, commit = Snapshot(self.spark, listing), Commit(self.root, Snapshot(self.spark, listing))
+        before = self.snapshot()
+        commit = Commit(Snapshot(self.spark, self.root, before.listing()))
         yield commit
         if self.validate:
             commit.validate()
@@ -220,19 +227,19 @@ class Store:
         """The data folders that the current tables do not use. They may be removed while no job is running."""
         used = {part.path for parts in self.snapshot().parts.values() for part in parts}
         partly_used = {path.rpartition("/")[0] for path in used}
-        unused = []
-        for name in sorted(TABLES.keys() & Folder(self.spark, self.root).names()):
-            for folder in self._subfolders(f"{self.root}/{name}"):
-                unused += self._subfolders(folder) if folder in partly_used else [folder]
-        return [folder for folder in unused if folder not in used]
+        folders = []
+        for name in TABLES:
+            for folder in self._subfolders(name):
+                folders += self._subfolders(folder) if folder in partly_used else [folder]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
     def _subfolders(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if not name.startswith("_")]
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if OWN_FOLDER.fullmatch(name)]
 
     def _publish(self, commit: Commit, before: Snapshot) -> None:
         """Apply a commit on top of whatever other jobs have committed since it began."""
-        version, listing = self._newest()
-        merged = Snapshot(self.spark, listing)
+        version, merged = self._newest()
         if changed := [name for name in commit.used_tables if merged.parts.get(name) != before.parts.get(name)]:
             raise ConflictError(f"Another job has changed {', '.join(sorted(changed))}.")
         for name in commit.used_tables & commit.snapshot.parts.keys():
@@ -240,12 +247,13 @@ class Store:
         merged.marks.update(commit.new_marks)
         self._log.create_text(_commit_file(version + 1), merged.listing())
 
-    def _newest(self) -> tuple[int, str]:
+    def _newest(self) -> tuple[int, Snapshot]:
         version = self._version
         while self._log.has(_commit_file(version + 1)):
             version += 1
         self._version = version
-        return version, self._log.read_text(_commit_file(version)) if version else "{}"
+        listing = self._log.read_text(_commit_file(version)) if version else "{}"
+        return version, Snapshot(self.spark, self.root, listing)
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
@@ -257,6 +265,10 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return store
 
 
+def _new_folder(name: str) -> str:
+    return f"{name}/{uuid.uuid4().hex}"
+
+
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"
 

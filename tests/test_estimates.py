@@ -77,7 +77,7 @@ def test_auc_bounds_enclose_the_truth(spark, data_dir, predictions):
     assert all(rows.true_label.nunique() == 1 for rows in groups.values())
 
 
-def test_crowded_scores_are_judged_exactly(spark):
+def test_crowded_scores_are_ranked_exactly(spark):
     scores = [Decimal(millionths) / 10**6 for millionths in range(500_100, 500_200)]
     rows = [{"predicted_probability": score, "true_label": int(score >= scores[50])} for score in scores]
     bounds = approx_run_auc(table(spark, "model_predictions", rows)).collect()

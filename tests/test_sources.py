@@ -17,6 +17,13 @@ def test_a_table_that_was_never_written_is_empty(store):
     assert store.read("model_runs").count() == 0
 
 
+def test_a_store_can_be_moved(spark, store, tmp_path):
+    with store.commit() as commit:
+        commit.replace("model_runs", table(spark, "model_runs", [{}]))
+    moved = Store(spark, (tmp_path / "store").rename(tmp_path / "other place"))
+    assert moved.read("model_runs").count() == 1 and moved.unused_folders() == []
+
+
 def test_a_failed_commit_changes_nothing(spark, store):
     with store.commit() as commit:
         commit.replace("model_runs", table(spark, "model_runs", [{}]))
