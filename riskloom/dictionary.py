@@ -30,16 +30,12 @@ CODE_LABELS = {
     "thal": {3: "normal", 6: "fixed_defect", 7: "reversable_defect"},
 }
 
-# The codes that each coded field may hold.
+# The codes that each coded field may hold: those that have a label, and those of the flags and counts.
 EXPECTED_CODES = {
-    "sex": (0, 1),
-    "cp": (1, 2, 3, 4),
+    **{field: tuple(labels) for field, labels in CODE_LABELS.items()},
     "fbs": (0, 1),
-    "restecg": (0, 1, 2),
     "exang": (0, 1),
-    "slope": (1, 2, 3),
     "ca": (0, 1, 2, 3),
-    "thal": (3, 6, 7),
     "num": (0, 1, 2, 3, 4),
 }
 

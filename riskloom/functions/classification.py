@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from riskloom.dictionary import DECISION_THRESHOLD
 from riskloom.functions.numbers import MILLION, flag, ratio_or_zero
 
-RATES = ("accuracy", "precision", "recall", "f1")
+# The numerator and the denominator of each rate, in confusion counts.
+RATE_FRACTIONS = {
+    "accuracy": ("tp + tn", "tp + tn + fp + fn"),
+    "precision": ("tp", "tp + fp"),
+    "recall": ("tp", "tp + fn"),
+    "f1": ("2 * tp", "2 * tp + fp + fn"),
+}
+RATES = tuple(RATE_FRACTIONS)
 
 
 def decide(probability: Column) -> Column:
@@ -41,10 +48,4 @@ def confusion_counts(label: str = "true_label", decision: str = "predicted_class
 
 def confusion_rates() -> dict[str, Column]:
     """Accuracy, precision, recall and F1 from the columns ``tn``, ``fp``, ``fn`` and ``tp``; 0 where undefined."""
-    tn, fp, fn, tp = F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp")
-    return {
-        "accuracy": ratio_or_zero(tp + tn, tp + tn + fp + fn),
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-    }
+    return {rate: ratio_or_zero(F.expr(part), F.expr(whole)) for rate, (part, whole) in RATE_FRACTIONS.items()}

@@ -13,7 +13,7 @@ def to_number(text: Column) -> Column:
 
     Such a number has at most ten digits, so doubles compare, truncate and round it exactly as decimals would.
     """
-    return F.when(text.rlike(PLAIN_DECIMAL), text.cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def truncate(number: Column) -> Column:

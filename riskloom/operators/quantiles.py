@@ -56,17 +56,15 @@ def quantile(percent: int) -> Column:
     If every row takes up one unit of length, the quantile is the mean value over the unit that starts at position
     ``(n - 1) * q``. Each value contributes the hundredths of that unit which it covers.
     """
-    start = (F.col("n_group") - 1) * percent
-    first, last = F.col("n_before") * 100, (F.col("n_before") + F.col("n")) * 100
-    covered = F.least(last, start + 100) - F.greatest(first, start)
-    part = F.when(covered > 0, F.col("value").cast("decimal(16,6)") * covered.cast("decimal(3,0)"))
-    return F.sum(part).cast("decimal(19,6)") * F.lit(Decimal("0.01"))
+    start = f"(n_group - 1) * {percent:d}"
+    covered = f"greatest(0, least((n_before + n) * 100, {start} + 100) - greatest(n_before * 100, {start}))"
+    part = f"CAST(value AS DECIMAL(16, 6)) * CAST({covered} AS DECIMAL(3, 0))"
+    return F.expr(f"CAST(sum({part}) AS DECIMAL(19, 6)) * 0.01BD")
 
 
 def squared_deviations() -> Column:
     """Aggregate over ranked values: the summed squared distance from the mean, exactly 0 for a constant."""
-    distance = F.col("value").cast("double") - F.col("group_mean")
-    return F.when(F.min("value") < F.max("value"), F.sum(distance * distance * F.col("n"))).otherwise(0.0)
+    return F.expr("if(min(value) < max(value), sum(n * pow(double(value) - group_mean, 2)), 0)")
 
 
 def quartiles(counts: DataFrame, keys: Sequence[str], decimals: int) -> DataFrame:

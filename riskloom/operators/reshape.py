@@ -16,7 +16,7 @@ def melt(
     value_type: str,
 ) -> DataFrame:
     """One row per input row and listed column, with the column's name and its value in a common type."""
-    typed = [F.col(column).cast(value_type).alias(column) for column in columns]
+    typed = [F.expr(f"CAST(`{column}` AS {value_type}) AS `{column}`") for column in columns]
     return frame.unpivot(list(keep), typed, name, value)
 
 

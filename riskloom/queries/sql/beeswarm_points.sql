@@ -1,6 +1,7 @@
 -- The latest runs' contributions with rank and colour.
 WITH codes AS (
-    SELECT feature_name, feature_value, row_number() OVER (PARTITION BY feature_name ORDER BY min(patient_id)) - 1 AS code
+    SELECT feature_name, feature_value,
+           row_number() OVER (PARTITION BY feature_name ORDER BY min(patient_id)) - 1 AS code
     FROM {{feature_values}}
     GROUP BY feature_name, feature_value
 ), points AS (
@@ -13,5 +14,6 @@ WITH codes AS (
     JOIN codes USING (feature_name, feature_value)
 )
 SELECT shap_id, model_type, patient_id, feature_name,
-       (dense_rank() OVER (PARTITION BY model_type ORDER BY size DESC, feature_name))::INT AS feature_rank, shap_value, color_value
+       (dense_rank() OVER (PARTITION BY model_type ORDER BY size DESC, feature_name))::INT AS feature_rank, shap_value,
+       color_value
 FROM points

@@ -3,7 +3,8 @@ WITH ages(age_pick, age_from, age_to) AS (
     SELECT 'all', min(age), max(age) FROM patient_records
     UNION ALL VALUES ('40-60', 40, 60), ('55-75', 55, 75), ('105-115', 105, 115)
 ), picks AS (
-    SELECT *, unnest(['all', 'typical_angina', 'atypical_angina', 'non_anginal_pain', 'asymptomatic', 'any_angina']) AS cp_pick
+    SELECT *, unnest(['all', 'typical_angina', 'atypical_angina', 'non_anginal_pain', 'asymptomatic',
+               'any_angina']) AS cp_pick
     FROM (SELECT *, unnest(['all', 'male', 'female']) AS sex_pick FROM ages)
 )
 SELECT sex_pick, cp_pick, age_pick, age_from, age_to, count(patient_id) AS n,

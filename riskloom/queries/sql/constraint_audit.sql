@@ -23,7 +23,8 @@ incoming AS (
     UNION ALL
     SELECT 'raw_records', 'unique', 'patient_id', count(*), count(*) - count(DISTINCT patient_id) FROM raw_records
     UNION ALL
-    SELECT 'incoming_patients', 'unique', 'patient_id', count(*), count(*) - count(DISTINCT patient_id) FROM incoming_patients
+    SELECT 'incoming_patients', 'unique', 'patient_id', count(*), count(*) - count(DISTINCT patient_id)
+    FROM incoming_patients
     UNION ALL
     SELECT 'model_predictions', 'unique', 'model_run_id,patient_id', count(*),
            count(*) - count(DISTINCT (model_run_id, patient_id))

@@ -3,7 +3,8 @@ WITH trapezoids AS (
     SELECT model_type, sum(area) AS pr_auc_trapezoid
     FROM (
         SELECT model_type, positives / all_positives
-                   * (tp / (tp + fp) + lag(tp / (tp + fp), 1, 1) OVER (PARTITION BY model_type ORDER BY score DESC)) / 2 AS area
+                   * (tp / (tp + fp) + lag(tp / (tp + fp), 1, 1)
+                       OVER (PARTITION BY model_type ORDER BY score DESC)) / 2 AS area
         FROM {{score_thresholds}}
     )
     GROUP BY model_type

@@ -9,7 +9,8 @@ WITH effects AS (
 ), explained AS (
     SELECT patient_id, feature_name, effect - avg(effect) OVER (PARTITION BY feature_name) AS shap_value,
            sum(effect) OVER (PARTITION BY patient_id)
-               + (SELECT coalesce(sum(weight * (1 - center) / spread), 0) FROM linear_terms WHERE term_kind = 'intercept') AS log_odds
+               + (SELECT coalesce(sum(weight * (1 - center) / spread), 0)
+                   FROM linear_terms WHERE term_kind = 'intercept') AS log_odds
     FROM effects
 )
 SELECT patient_id, feature_name, shap_value, avg(log_odds) OVER () AS base_value, log_odds FROM explained

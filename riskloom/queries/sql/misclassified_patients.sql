@@ -1,5 +1,6 @@
 -- The wrong predictions of the latest runs, per patient.
-SELECT patient_id, if(true_label = 1, 'false negative', 'false positive') AS outcome, n_models, count(*)::INT AS n_wrong,
+SELECT patient_id, if(true_label = 1, 'false negative', 'false positive') AS outcome, n_models,
+       count(*)::INT AS n_wrong,
        list(model_type ORDER BY model_type) AS wrong_models,
        first(model_type ORDER BY abs(predicted_probability - true_label) DESC, model_type) AS worst_model,
        first(predicted_probability ORDER BY abs(predicted_probability - true_label) DESC) AS worst_probability,

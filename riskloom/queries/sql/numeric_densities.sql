@@ -4,7 +4,8 @@ WITH samples AS (
     UNION ALL
     SELECT sex, 'age', target_binary, age FROM patient_records
 ), curves AS (
-    SELECT sex_group, feature_name, target_binary, count(*) AS n, 0.9 * stddev_samp(x) * pow(count(*), -0.2) AS bandwidth,
+    SELECT sex_group, feature_name, target_binary, count(*) AS n,
+           0.9 * stddev_samp(x) * pow(count(*), -0.2) AS bandwidth,
            min(x) AS low, max(x) AS high, unnest(range(1, 201))::INT AS point_no
     FROM samples
     GROUP BY sex_group, feature_name, target_binary

@@ -1,7 +1,8 @@
 -- Both classes in 30 bins per measurement.
 WITH m AS {{measurements}},
 bins AS (
-    SELECT feature_name, min(x) AS low, max(x) - min(x) AS span, unnest(range(1, if(max(x) > min(x), 31, 2)))::INT AS bin_no
+    SELECT feature_name, min(x) AS low, max(x) - min(x) AS span,
+           unnest(range(1, if(max(x) > min(x), 31, 2)))::INT AS bin_no
     FROM m
     GROUP BY feature_name
 )

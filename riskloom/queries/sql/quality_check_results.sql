@@ -4,7 +4,8 @@ checks(column_name, check_type, check_value) AS (
     SELECT '__table__', 'row_count', count(*) FROM raw_records
     UNION ALL
     SELECT '__table__', 'duplicate_rows',
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (patient_id, site_code, created_at) FROM raw_records))
+           count(*) - (SELECT count(*)
+               FROM (SELECT DISTINCT * EXCLUDE (patient_id, site_code, created_at) FROM raw_records))
     FROM raw_records
     UNION ALL
     SELECT column_name, 'missing_count', count(*) FILTER (raw_text = '?') FROM v GROUP BY 1
@@ -19,5 +20,6 @@ checks(column_name, check_type, check_value) AS (
     UNION ALL
     SELECT column_name, 'outlier_iqr', count(*) FILTER (is_outlier) FROM v WHERE low IS NOT NULL GROUP BY 1
 )
-SELECT *, (check_type IN ('missing_count', 'outlier_iqr') OR check_value = if(check_type = 'row_count', 303, 0))::INT AS passed
+SELECT *, (check_type IN ('missing_count', 'outlier_iqr') OR check_value = if(check_type = 'row_count', 303,
+           0))::INT AS passed
 FROM checks

@@ -10,7 +10,8 @@ WITH expectations(column_name, low, high, codes) AS (
                     AND regexp_matches(raw_text, '[0-9]')
                    THEN try_cast(trim(raw_text, ' ') AS DECIMAL(18, 10)) END AS number
     FROM raw_records UNPIVOT INCLUDE NULLS (
-        raw_text FOR column_name IN (age, sex, cp, trestbps, chol, fbs, restecg, thalach, exang, oldpeak, slope, ca, thal, num)
+        raw_text FOR column_name IN (age, sex, cp, trestbps, chol, fbs, restecg, thalach, exang, oldpeak, slope, ca,
+            thal, num)
     )
 )
 SELECT *, trunc(number)::INT AS code,

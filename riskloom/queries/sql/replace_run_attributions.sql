@@ -2,7 +2,8 @@
 WITH recomputed AS (
     SELECT *, try_cast(round_even(round(contribution * 1000000, 7), 0) / 1000000 AS DECIMAL(10, 6)) AS shap_value
     FROM (SELECT DISTINCT * FROM recomputed_attributions) UNPIVOT (
-        contribution FOR feature_name IN (age, trestbps, chol, thalach, oldpeak, ca, fbs, exang, sex, cp, restecg, slope, thal)
+        contribution FOR feature_name IN (age, trestbps, chol, thalach, oldpeak, ca, fbs, exang, sex, cp, restecg,
+            slope, thal)
     )
 )
 SELECT model_run_id, patient_id, feature_name, coalesce(feature_value, '') AS feature_value, shap_value, true AS is_new

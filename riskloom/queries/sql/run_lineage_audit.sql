@@ -6,8 +6,10 @@ WITH ids AS (
 )
 SELECT model_run_id, model_type, git_sha, model_run_id IN (SELECT model_run_id FROM {{latest_runs}}) AS is_latest,
        count(prediction_id) AS n_predictions, count(DISTINCT fold) AS n_folds,
-       count(prediction_id) - count(target_binary) AS n_withdrawn, count(*) FILTER (target_binary <> true_label) AS n_relabelled,
-       (SELECT count(DISTINCT a.patient_id) FROM patient_attributions AS a WHERE a.model_run_id = ids.model_run_id) AS n_explained,
+       count(prediction_id) - count(target_binary) AS n_withdrawn,
+       count(*) FILTER (target_binary <> true_label) AS n_relabelled,
+       (SELECT count(DISTINCT a.patient_id)
+           FROM patient_attributions AS a WHERE a.model_run_id = ids.model_run_id) AS n_explained,
        CASE WHEN model_type IS NULL THEN 'unregistered' WHEN n_predictions = 0 THEN 'empty'
             WHEN n_folds < cv_folds THEN 'incomplete' ELSE 'complete' END AS status
 FROM ids

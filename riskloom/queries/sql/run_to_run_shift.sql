@@ -1,7 +1,8 @@
 -- Each run against its predecessor.
 WITH p AS {{current_predictions}},
 pairs AS (
-    SELECT model_run_id, model_type, count(*) AS n, lag(model_run_id) OVER w AS previous_run_id, lag(n) OVER w AS n_previous
+    SELECT model_run_id, model_type, count(*) AS n, lag(model_run_id) OVER w AS previous_run_id,
+           lag(n) OVER w AS n_previous
     FROM p JOIN model_runs USING (model_run_id)
     GROUP BY model_run_id, model_type
     WINDOW w AS (PARTITION BY model_type ORDER BY model_run_id)

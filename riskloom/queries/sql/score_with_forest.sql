@@ -5,7 +5,8 @@ walk(submission_id, patient_id, node_id) AS (
     FROM filled WHERE feature_name = 'age'
     UNION ALL
     SELECT submission_id, patient_id,
-           if(if(node_kind = 'numeric', try_cast(feature_value AS DOUBLE) <= threshold, feature_value <> level_name), left_id, right_id)
+           if(if(node_kind = 'numeric', try_cast(feature_value AS DOUBLE) <= threshold, feature_value <> level_name),
+               left_id, right_id)
     FROM walk JOIN tree_nodes USING (node_id) JOIN filled USING (submission_id, patient_id, feature_name)
     WHERE node_kind <> 'leaf'
 )

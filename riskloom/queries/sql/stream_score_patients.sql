@@ -3,10 +3,13 @@ WITH recent AS (
     SELECT * FROM {{submitted_values}}
     QUALIFY rank() OVER (PARTITION BY patient_id ORDER BY examined_at DESC, submission_id DESC) = 1
 ), scored AS (
-    SELECT patient_id, submission_id, examined_at, (count(DISTINCT feature_name) FILTER (given IS NULL))::INT AS n_imputed,
+    SELECT patient_id, submission_id, examined_at,
+           (count(DISTINCT feature_name) FILTER (given IS NULL))::INT AS n_imputed,
            sum(weight / spread * (
-               coalesce(if(term_kind = 'numeric', try_cast(given AS DOUBLE), (given = level_name)::INT), fill_value) - center
-           )) + (SELECT coalesce(sum(weight * (1 - center) / spread), 0) FROM linear_terms WHERE term_kind = 'intercept') AS log_odds
+               coalesce(if(term_kind = 'numeric', try_cast(given AS DOUBLE), (given = level_name)::INT),
+                   fill_value) - center
+           )) + (SELECT coalesce(sum(weight * (1 - center) / spread), 0)
+               FROM linear_terms WHERE term_kind = 'intercept') AS log_odds
     FROM recent LEFT JOIN linear_terms USING (feature_name)
     GROUP BY patient_id, submission_id, examined_at
 )

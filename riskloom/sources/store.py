@@ -53,8 +53,9 @@ class Snapshot:
         }
 
     def listing(self) -> str:
-        """The snapshot as it is stored."""
-        return json.dumps({"tables": self.parts, "marks": self.marks}, sort_keys=True)
+        """The snapshot as it is stored, with each table's schema for readers that do not have this library."""
+        schemas = {name: TABLES[name].ddl for name in self.parts}
+        return json.dumps({"tables": self.parts, "schemas": schemas, "marks": self.marks}, sort_keys=True)
 
     def locate(self, path: str) -> str:
         """A part's full address. Only adopted files are listed with one, so a store can be moved or copied."""
