@@ -66,6 +66,7 @@ class TrainingSet:
         self._preparation: Preparation | None = None
         self._preparing = threading.Lock()
         self._models: dict[Learner, Model] = {}
+        self._fitting: dict[Learner, threading.Lock] = {}
 
     @property
     def preparation(self) -> Preparation:
@@ -79,8 +80,9 @@ class TrainingSet:
 
     def model(self, learner: Learner) -> Model:
         """The learner's models, fitted on first use, so that scoring and explaining can share one fit."""
-        if learner not in self._models:
-            self._models[learner] = learner.fit(self)
+        with self._fitting.setdefault(learner, threading.Lock()):
+            if learner not in self._models:
+                self._models[learner] = learner.fit(self)
         return self._models[learner]
 
     def held_out(self) -> DataFrame:

@@ -124,6 +124,12 @@ def test_staggered_trees_predict_as_well_as_textbook_boosting(data):
     assert found == pytest.approx(expected, abs=0.02)
 
 
+def test_sharing_passes_with_calibration_does_not_change_the_boosted_model(data):
+    host = CalibratedBoosting(SMALL_BOOSTING, inner_folds=2)
+    alone, shared = (held_out_predictions(data, SMALL_BOOSTING, alongside) for alongside in ([], [host]))
+    assert rows_of(shared) == rows_of(alone)
+
+
 def test_inner_folds_are_even():
     rank = np.arange(103)
     for outer in range(10):
