@@ -88,6 +88,7 @@ class Commit:
         self.used_tables: set[str] = set()
         self.new_marks: dict[str, Any] = {}
         self._new_rows: list[tuple[str, DataFrame]] = []
+        self._optional_parents: set[str] = set()
 
     def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
         """A table with this commit's changes so far."""
@@ -107,6 +108,10 @@ class Commit:
         """Remember a JSON value, such as the last batch that a stream has stored."""
         self.new_marks[name] = value
 
+    def allow_orphans(self, parent: str) -> None:
+        """Let validation accept new rows that point to a missing row of this table."""
+        self._optional_parents.add(parent)
+
     def create(self, name: str) -> None:
         """List a table, empty unless it exists."""
         self._parts(name)
@@ -159,6 +164,8 @@ class Commit:
         rule = F.format_string(f"%s on {name}(%s)", "rule_name", "column_names")
         yield count_violations(rows, rules, table.keys).select(rule.alias("rule"), "violations")
         for column, parent in table.parents.items():
+            if parent in self._optional_parents:
+                continue
             yield count_orphans(rows, self.read(parent), [column]).select(
                 F.lit(f"the link from {name} to {parent}").alias("rule"), F.col("orphan_rows").alias("violations")
             )

@@ -33,3 +33,23 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
 def test_a_job_that_cannot_run_says_why(spark, tmp_path, capsys):
     assert main(["report", "--store", str(tmp_path / "store"), "--output", str(tmp_path / "out")]) == 1
     assert "history is empty" in capsys.readouterr().err
+
+
+def test_an_adopted_study_can_be_maintained_and_published(spark, odd_dir, tmp_path, capsys):
+    def run(command, *options) -> str:
+        assert main([command, *options, "--store", str(tmp_path / "store")]) == 0
+        return capsys.readouterr().out
+
+    data = ["--data", odd_dir]
+    run("adopt", *data, "--tables", "patient_records", "model_runs", "model_predictions", "patient_attributions")
+    assert "inserted" in run("merge", "--delivery", odd_dir)
+    assert "model_run_id" in run("replace", *data)
+    assert "was_filled" in run("migrate")
+    assert "rows_deleted" in run("withdraw", "--site", "site_001", "--runs-before", "2024-07-01")
+    assert "num__age" in run("fit")
+    assert "predicted_probability" in run("score", *data)
+    assert "is_best" in run("evaluate", "--output", str(tmp_path / "evaluation"))
+    assert "mean_value" in run("profile", "--output", str(tmp_path / "profile"), "--sex", "male", "--ages", "40", "60")
+    run("stream", "importance", *data)
+    assert "rank_position" in run("show", "live_importance")
+    assert "/patient_records/" in run("unused")
