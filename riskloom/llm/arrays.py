@@ -18,6 +18,16 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def items_from(items: Column, start: Column, count: int) -> list[Column]:
+    """``count`` items of a bound array, from position ``start`` on. In a lambda, ``slice`` copies the whole array."""
+    return [items[start + step if step else start] for step in range(count)]
+
+
+def items_between(items: Column, start: Column, end: Column) -> Column:
+    """The items of a bound array from position ``start`` to before ``end``, as far as it reaches."""
+    return F.transform(positions(F.least(end, F.size(items)) - start), lambda step: items[start + step])
+
+
 def winnow(items: Column, gram: int, span: int) -> Column:
     """The positions, from 0, of the grams that winnowing selects as fingerprints of a bound array.
 
@@ -27,11 +37,13 @@ def winnow(items: Column, gram: int, span: int) -> Column:
     """
 
     def ranked(position: Column) -> Column:
-        return F.shiftleft(F.hash(F.slice(items, position + 1, gram)).cast("bigint"), POSITION_BITS) + position
+        return F.shiftleft(F.hash(*items_from(items, position, gram)).cast("bigint"), POSITION_BITS) + position
 
     def minima(ranks: Column) -> Column:
+        if span == gram:
+            return ranks
         starts = positions(F.size(items) - span + 1)
-        return F.array_distinct(F.transform(starts, lambda at: F.array_min(F.slice(ranks, at + 1, span - gram + 1))))
+        return F.array_distinct(F.transform(starts, lambda start: F.least(*items_from(ranks, start, span - gram + 1))))
 
     selected = bind(F.transform(positions(F.size(items) - gram + 1), ranked), minima)
     return F.transform(selected, lambda rank: rank.bitwiseAND((1 << POSITION_BITS) - 1).cast("int"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bind, positions, runs_of, winnow
+from riskloom.llm.arrays import bind, items_between, items_from, positions, runs_of, winnow
 from riskloom.llm.staging import broadcast_if_small, stored, with_findings
 
 # ASCII letters and digits and everything beyond ASCII. Java matches this far faster than the negated class.
@@ -75,7 +75,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
     def extended(words: Column) -> Column:
         def passage(place: Column) -> Column:
-            return place.withField("passage", F.array_join(F.slice(words, place.start + 1, place.length), " "))
+            joined = F.array_join(items_between(words, place.start, place.start + place.length), " ")
+            return place.withField("passage", joined)
 
         return F.transform("places", passage)
 
@@ -98,7 +99,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         length = F.least(F.size(words), F.lit(window))
 
         def passage(start: Column) -> Column:
-            joined = F.array_join(F.slice(words, start + 1, length), " ")
+            joined = F.array_join(items_between(words, start, start + length), " ")
             return F.struct(joined.alias("passage"), length.alias("length"))
 
         return F.transform(positions(F.when(length > 0, F.size(words) - length + 1)), passage)
@@ -113,7 +114,7 @@ def _fingerprint_hits(texts: DataFrame, windows: DataFrame, span: int) -> DataFr
 
     def fingerprints(words: Column) -> Column:
         def fingerprint(position: Column) -> Column:
-            return F.struct(F.xxhash64(F.slice(words, position + 1, gram)).alias("key"), position.alias("position"))
+            return F.struct(F.xxhash64(*items_from(words, position, gram)).alias("key"), position.alias("position"))
 
         return F.transform(winnow(words, gram, span), fingerprint)
 

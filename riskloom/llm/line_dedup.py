@@ -9,7 +9,7 @@ merge into the longest repeated runs. Positions are compared through the earlies
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import bind, positions, runs_of, winnow
+from riskloom.llm.arrays import bind, items_between, items_from, positions, runs_of, winnow
 from riskloom.llm.staging import broadcast_if_small, stored, with_findings
 
 BLANKS = " \t\r\x0b\x0c"
@@ -92,8 +92,8 @@ def _fingerprints(documents: DataFrame, min_lines: int, gram: int) -> DataFrame:
         def fingerprint(position: Column) -> Column:
             first = F.greatest(position - (min_lines - gram), F.lit(0))
             return F.struct(
-                F.xxhash64(F.slice(lines, position + 1, gram)["hash"]).alias("fingerprint"),
-                F.slice(lines, first + 1, position + min_lines - first).alias("neighbours"),
+                F.xxhash64(*[line["hash"] for line in items_from(lines, position, gram)]).alias("fingerprint"),
+                items_between(lines, first, position + min_lines).alias("neighbours"),
             )
 
         return F.transform(bind(lines["hash"], lambda hashes: winnow(hashes, gram, min_lines)), fingerprint)
