@@ -46,17 +46,23 @@ class TableCounts:
             logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, logs))
             self._tabulated[seated + 1, 1 : seated + 1] = np.diff(logs)
         # Beyond the table, the ratio follows from the saddle point of the generating function (1 - (1 - z)^d)^t.
-        depth = np.geomspace(1e-5, 45 / (1 - discount), 4096)
-        height = -np.expm1(-discount * depth)
-        self._log_table_sizes = np.append(0, np.log(-np.expm1(-depth) * discount / height) + (1 - discount) * depth)
-        self._heights = np.append(0, height)
+        # That point depends on the mean table size alone, so its height and second-order term are interpolated.
+        depth = np.geomspace(1e-3, 45 / (1 - discount), 4096)
+        point, height = -np.expm1(-depth), -np.expm1(-discount * depth)
+        log_size = np.log(point * discount / height) + (1 - discount) * depth
+        growth = np.exp(-depth) / point + 1 - discount / height
+        log_variance = log_size + np.log(point * growth) + depth
+        self._log_sizes, self._heights = np.append(0, log_size), np.append(0, height)
+        self._second_order = np.append(0, (np.gradient(log_variance - np.log(height), log_size) - 3) / 2)
 
     def log_ratio(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """``log(S(c, t + 1) / S(c, t))`` for ``1 <= t < c``."""
         ratios = self._tabulated[np.minimum(customers, TABULATED_CUSTOMERS), np.minimum(tables, TABULATED_CUSTOMERS)]
         many = np.flatnonzero(customers > TABULATED_CUSTOMERS)
-        height = np.interp(np.log(customers[many] / tables[many]), self._log_table_sizes, self._heights)
-        ratios[many] = np.log(height / (self._discount * tables[many]))
+        count, log_size = tables[many], np.log(customers[many] / tables[many])
+        height, term = (np.interp(log_size, self._log_sizes, curve) for curve in (self._heights, self._second_order))
+        # The second-order term fades out where one table holds nearly everyone; there the first is exact.
+        ratios[many] = np.log(height / (self._discount * count)) + term * (1 - height) / (1 + count * (1 - height))
         return ratios
 
     def draw(self, customers: np.ndarray, log_weights: np.ndarray, seeds: np.ndarray) -> np.ndarray:
