@@ -16,14 +16,13 @@ from riskloom.operators.small_tables import collect_at_most
 # The fold of a fit that holds nobody out. Real folds count from 1.
 NO_FOLD = 0
 MAX_FOLDS = 1000
-SPLIT_QUANTILES = 32
 
 
 class Term(NamedTuple):
     """One model input: a numeric feature, or the 0/1 indicator of a ``level``.
 
     ``fill`` stands in for a missing feature, and linear models use ``(input - center) / spread``. ``mean`` is the
-    input's mean over the training rows, and ``cuts`` are the thresholds at which trees may split it.
+    input's mean over the training rows.
     """
 
     feature: str
@@ -32,7 +31,6 @@ class Term(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
     mean: float = 0.0
-    cuts: tuple[float, ...] = ()
 
     @property
     def name(self) -> str:
@@ -89,9 +87,6 @@ def feature_stats(patients: DataFrame, hold_out: bool = True) -> DataFrame:
             .agg(F.sum("n").alias("n"))
         )
 
-    quantiles_passed = F.expr(f"(n_before + n) * {SPLIT_QUANTILES} DIV n_group")
-    reaches_quantile = quantiles_passed > F.expr(f"n_before * {SPLIT_QUANTILES} DIV n_group")
-    is_cut = (reaches_quantile | (F.col("n_before") == 0)) & F.expr("n_before + n < n_group")
     deviation = F.sqrt(squared_deviations() / F.sum("n"))
     numeric = (
         rank_values(counts.dropna(subset=["value"]), keys, decimals=1)
@@ -101,7 +96,6 @@ def feature_stats(patients: DataFrame, hold_out: bool = True) -> DataFrame:
             quantile(50).cast("double").alias("median_value"),
             F.max("group_mean").alias("mean_value"),
             F.when(deviation > 0, deviation).otherwise(1.0).alias("scale_value"),
-            F.sort_array(F.collect_list(F.when(is_cut, F.col("value").cast("double")))).alias("cuts"),
         )
     )
     levels = F.sort_array(F.collect_list(F.struct("level", "n")))
@@ -177,11 +171,11 @@ def _numeric_term(feature: str, stats: Row | None) -> Term:
     if stats is None:
         return Term(feature, None)
     median, mean = stats.median_value, stats.mean_value
-    return Term(feature, None, fill=median, center=mean, spread=stats.scale_value, mean=mean, cuts=tuple(stats.cuts))
+    return Term(feature, None, fill=median, center=mean, spread=stats.scale_value, mean=mean)
 
 
 def _level_term(feature: str, level: str, stats: Row | None) -> Term:
     if stats is None or level not in stats.levels:
         return Term(feature, level)
     share = stats.level_counts[stats.levels.index(level)] / stats.n_train
-    return Term(feature, level, fill=float(level == stats.mode_level), mean=share, cuts=(0.0,))
+    return Term(feature, level, fill=float(level == stats.mode_level), mean=share)

@@ -2,8 +2,10 @@
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import islice
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 from riskloom.dictionary import FEATURES, FOLD_COUNT, LABEL, SEED
 from riskloom.errors import MissingInputError
 from riskloom.learning.preparation import Preparation, fit_preparation
+from riskloom.learning.trees import Candidates
 from riskloom.operators.sampling import assign_folds
+from riskloom.operators.small_tables import collect_at_most
 from riskloom.session import materialize, spread_over_cores
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 250_000
+BATCHES_PER_BLOCK = 32
+MAX_CANDIDATES = 1_000_000
 MERGE_FAN_IN = 64
 BLOCK_HEADER = (LABEL, "fold", "position")
 
@@ -38,6 +44,15 @@ class Block(NamedTuple):
         return cls(matrix[0], matrix[1], matrix[2], matrix[3:])
 
 
+class BinnedBlock(NamedTuple):
+    """Patients as tree learners see them: with their ``Candidates`` cells, as terms by patients, in place of inputs."""
+
+    label: np.ndarray
+    fold: np.ndarray
+    position: np.ndarray
+    cells: np.ndarray
+
+
 class Model(Protocol):
     """The fitted models of all folds."""
 
@@ -64,7 +79,8 @@ class TrainingSet:
         self.fold_count = fold_count
         self.size = patients.count()
         self._preparation: Preparation | None = None
-        self._preparing = threading.Lock()
+        self._candidates: Candidates | None = None
+        self._preparing = threading.RLock()
         self._models: dict[Learner, Model] = {}
         self._fitting: dict[Learner, threading.Lock] = {}
 
@@ -78,6 +94,20 @@ class TrainingSet:
             raise MissingInputError("Cross-validation needs patients in at least two folds.")
         return self._preparation
 
+    @property
+    def candidates(self) -> Candidates:
+        """Every distinct value of every term. Delivered numbers have four digits, which keeps them few."""
+        with self._preparing:
+            if self._candidates is None:
+                values = self.preparation.with_inputs(self.patients).select(F.posexplode("inputs")).distinct()
+                self._candidates = Candidates.of(collect_at_most(values, MAX_CANDIDATES, "distinct feature values"))
+        return self._candidates
+
+    @property
+    def fits_one_task(self) -> bool:
+        """Whether the patients are too few to be worth splitting, so that tasks had better share out the models."""
+        return self.size <= MAX_ROWS_PER_TASK
+
     def model(self, learner: Learner) -> Model:
         """The learner's models, fitted on first use, so that scoring and explaining can share one fit."""
         with self._fitting.setdefault(learner, threading.Lock()):
@@ -98,18 +128,45 @@ class TrainingSet:
         """
         cores = self.patients.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
+        matrices = self._matrices(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield matrices
+        finally:
+            matrices.unpersist()
+
+    def binned(self, shards: int | None = None) -> RDD:
+        """The fields of ``BinnedBlock``s: several in each of ``shards`` partitions, or by default one per partition."""
+        matrices = self._matrices(shards or math.ceil(self.size / MAX_ROWS_PER_TASK))
+        return matrices.mapPartitions(partial(_bin, self.candidates, BATCHES_PER_BLOCK if shards else None))
+
+    def share_out(self, models: Sequence, fit: Callable[[tuple, Sequence], Iterable]) -> list:
+        """If the set ``fits_one_task``: fit the models in parallel tasks, each of which takes some and all patients.
+
+        This gives the same models as passes over split patients, without a Spark job per pass.
+        """
+        context = self.patients.sparkSession.sparkContext
+        tasks = min(len(models), 2 * context.defaultParallelism)
+
+        def fit_share(task: int, blocks: Iterable[tuple]) -> Iterable:
+            (fields,) = blocks
+            return fit(fields, models[len(models) * task // tasks : len(models) * (task + 1) // tasks])
+
+        block = self.binned().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return context.union([block] * tasks).mapPartitionsWithIndex(fit_share).collect()
+        finally:
+            block.unpersist()
+
+    def _matrices(self, tasks: int) -> RDD:
+        """The encoded patients. They are sorted, so a lost partition is rebuilt in the same order."""
         width = len(BLOCK_HEADER) + len(self.preparation.layout)
-        matrices = (
-            self.preparation.with_inputs(self.patients.repartition(tasks, "patient_id"))
+        dealt = self.patients.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")
+        return (
+            self.preparation.with_inputs(dealt)
             .select(F.concat(F.array(*BLOCK_HEADER).cast("array<double>"), "inputs").alias("numbers"))
             .mapInArrow(_to_bytes, "numbers binary")
             .rdd.map(lambda row: np.frombuffer(row.numbers).reshape(-1, width).T.copy())
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        try:
-            yield matrices
-        finally:
-            matrices.unpersist()
 
 
 def add_up(partial_sums: RDD) -> list[np.ndarray]:
@@ -146,6 +203,12 @@ def _shuffled_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("patient_id"), 16) + 1
 
 
+def _bin(candidates: Candidates, batches_per_block: int | None, matrices: Iterator[np.ndarray]) -> Iterator[tuple]:
+    while some := list(islice(matrices, batches_per_block)):
+        label, fold, position, inputs = Block.of(np.hstack(some))
+        yield label.astype(np.uint8), fold.astype(np.int32), position.astype(np.int64), candidates.cells(inputs)
+
+
 def _to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"numbers": [batch.column(0).flatten().to_numpy().tobytes()]})

@@ -5,29 +5,53 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.learning.preparation import Term
-
-# The last candidate split has an infinite threshold and sends everyone left, so it stands for not splitting.
 NO_SPLIT = -1
 WALKED_CELLS = 65_536
 
 
 class Candidates(NamedTuple):
-    """The splits that a tree may use: each term's cuts and, after them, an infinite threshold."""
+    """The splits that a tree may use: every distinct value of every term, as ``counts`` thresholds from ``firsts`` on.
+
+    A patient's cell for a term is the number of the candidate with their value, so a candidate sends left the cells up
+    to its own. Of equally good candidates trees take the first, which is a value of their own training rows. All folds
+    can therefore share the candidates without learning from held-out patients.
+    """
 
     term: np.ndarray
     threshold: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, terms: Sequence[Term]) -> "Candidates":
-        """The candidates of one fold's terms."""
-        pairs = [(index, cut) for index, term in enumerate(terms) for cut in (*term.cuts, np.inf)]
-        return cls(*map(np.array, zip(*pairs)))
+    def of(cls, values: Sequence[tuple[int, float]]) -> "Candidates":
+        """From the distinct pairs of a term's number and a value."""
+        term, threshold = map(np.array, zip(*sorted(values)))
+        counts = np.bincount(term)
+        return cls(term, threshold, counts.cumsum() - counts, counts)
+
+    def cells(self, inputs: np.ndarray) -> np.ndarray:
+        """The cells of inputs, both as terms by patients."""
+        per_term = zip(self.firsts, np.split(self.threshold, self.firsts[1:]), inputs)
+        cells = [first + thresholds.searchsorted(values) for first, thresholds, values in per_term]
+        return np.array(cells, np.min_scalar_type(len(self.term)))
 
-    def without_idle(self) -> "Candidates":
-        """The real splits, followed by a single infinite threshold."""
-        kept = np.append(np.flatnonzero(np.isfinite(self.threshold)), NO_SPLIT)
-        return Candidates(self.term[kept], self.threshold[kept])
+    def sums_going_left(self, histograms: np.ndarray) -> np.ndarray:
+        """From sums per cell along the last axis, the sums that each candidate sends left."""
+        per_term = np.split(histograms, self.firsts[1:], axis=-1)
+        return np.concatenate([part.cumsum(axis=-1) for part in per_term], axis=-1)
+
+
+class Level(NamedTuple):
+    """The nodes at one depth of a tree. The next level has two nodes for each that is split, in the same order."""
+
+    split: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, cover: np.ndarray, value: np.ndarray) -> "Level":
+        """A level in which nothing is split yet."""
+        return cls(np.full(len(cover), NO_SPLIT), cover, value)
 
 
 class Trees(NamedTuple):
@@ -48,35 +72,35 @@ class Trees(NamedTuple):
     divisor: int = 1
 
     @classmethod
-    def complete(cls, candidates: Candidates, splits: np.ndarray, cover: np.ndarray, value: np.ndarray) -> "Trees":
-        """Complete trees, one per row: their splits level by level, and their leaves' covers and values."""
-        n_trees, n_splits = splits.shape
-        place = np.arange(2 * n_splits + 1)
-        roots = np.arange(n_trees) * len(place)
-        covers = [cover]
-        while covers[0].shape[1] > 1:
-            covers.insert(0, covers[0][:, ::2] + covers[0][:, 1::2])
-        chosen = np.hstack([splits, np.full(cover.shape, NO_SPLIT)]).ravel()
-        return cls(
-            roots,
-            candidates.term[chosen],
-            candidates.threshold[chosen],
-            (roots[:, None] + np.where(place < n_splits, 2 * place + 1, place)).ravel(),
-            (roots[:, None] + np.where(place < n_splits, 2 * place + 2, place)).ravel(),
-            np.hstack(covers).ravel(),
-            np.hstack([np.zeros(splits.shape), value]).ravel(),
-        )
+    def of_levels(cls, candidates: Candidates, levels: Sequence[Level]) -> "Trees":
+        """A single tree."""
+        split, cover, value = map(np.concatenate, zip(*levels))
+        is_split = split != NO_SPLIT
+        left = np.where(is_split, 2 * is_split.cumsum() - 1, np.arange(len(split))).astype(np.int32)
+        term = candidates.term[split].astype(np.int32)
+        threshold = np.where(is_split, candidates.threshold[split], np.inf)
+        return cls(np.zeros(1, np.int32), term, threshold, left, left + is_split, cover, value)
+
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The trees of several ensembles in one."""
+        shifted, start = [], 0
+        for part in parts:
+            shifted.append(part._replace(roots=part.roots + start, left=part.left + start, right=part.right + start))
+            start += len(part.term)
+        *arrays, _, _ = zip(*shifted)
+        return cls(*map(np.concatenate, arrays))
 
     def leaf_values(self, inputs: np.ndarray) -> np.ndarray:
         """For inputs of terms by patients, the values of the leaves reached, as trees by patients."""
         n_patients = inputs.shape[1]
-        patient, children = np.arange(n_patients), np.column_stack([self.left, self.right]).ravel()
-        step, flat = max(1, WALKED_CELLS // n_patients), inputs.ravel()
+        patient, children = np.arange(n_patients), np.column_stack([self.left, self.right]).astype(np.intp).ravel()
+        step, flat, rows = max(1, WALKED_CELLS // n_patients), inputs.ravel(), self.term * np.intp(n_patients)
         values = []
         for first in range(0, len(self.roots), step):
             node, before = np.repeat(self.roots[first : first + step, None], n_patients, axis=1), None
             while not np.array_equal(node, before):
-                goes_right = flat[self.term[node] * n_patients + patient] > self.threshold[node]
+                goes_right = flat[rows[node] + patient] > self.threshold[node]
                 node, before = children[2 * node + goes_right], node
             values.append(self.value[node])
         return np.vstack(values)

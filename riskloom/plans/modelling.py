@@ -36,7 +36,7 @@ def distinct_submissions(incoming: DataFrame) -> DataFrame:
 
 def fold_feature_stats(patients: DataFrame) -> DataFrame:
     """What imputation, scaling and one-hot encoding learn for each fold from the other folds."""
-    return feature_stats(patients).drop("cuts", "level_counts")
+    return feature_stats(patients).drop("level_counts")
 
 
 def fold_feature_vectors(patients: DataFrame) -> DataFrame:

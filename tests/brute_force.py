@@ -49,22 +49,22 @@ def sigmoid(log_odds):
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def greedy_boosting(goes_left: np.ndarray, labels: np.ndarray, fitted: np.ndarray, n_trees: int) -> np.ndarray:
-    """Everyone's log-odds from textbook boosting on the fitted rows: trees of depth 3, each grown before the next."""
+def greedy_boosting(goes_left: np.ndarray, labels, fitted: np.ndarray, n_trees: int, max_depth: int) -> np.ndarray:
+    """Everyone's log-odds from textbook boosting on the fitted rows, each tree grown before the next."""
 
     def grow(rows: np.ndarray, depth: int) -> np.ndarray:
-        sides = np.stack([goes_left, ~goes_left]) & rows
-        allowed = (sides @ weight >= 3).all(axis=0)
-        gains = allowed * ((sides @ residual) ** 2 / np.maximum(sides @ weight, 3)).sum(axis=0)
+        sides = np.stack([goes_left, ~goes_left])
+        residuals, weights = (np.einsum("scr,r", sides[..., rows], values[rows]).T for values in (residual, weight))
+        gains = (weights >= 3).all(axis=0) * (residuals**2 / np.maximum(weights, 3)).sum(axis=0)
         if depth == 0 or not gains.any():
             return rows * (rows @ residual) / (rows @ weight)
-        return sum(grow(side, depth - 1) for side in sides[:, gains.argmax()])
+        return sum(grow(side & rows, depth - 1) for side in sides[:, gains.argmax()])
 
-    log_odds = np.full(len(labels), np.log(labels[fitted].mean() / (1 - labels[fitted].mean())))
+    log_odds = np.full(len(labels), np.log((labels[fitted].sum() + 0.5) / ((1 - labels[fitted]).sum() + 0.5)))
     for _ in range(n_trees):
         probability = sigmoid(log_odds)
         residual, weight = (labels - probability) * fitted, probability * (1 - probability) * fitted
-        log_odds += 0.1 * grow(np.ones(len(labels), bool), 3)
+        log_odds += 0.1 * grow(np.ones(len(labels), bool), max_depth)
     return log_odds
 
 

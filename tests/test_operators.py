@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import skew
-from riskloom.operators.isotonic import isotonic_fit
+from riskloom.operators.isotonic import isotonic_fit, isotonic_steps
 from riskloom.operators.numbering import number_rows, number_within
 from riskloom.operators.quantiles import quantile, rank_values, value_counts
 from riskloom.operators.reshape import last_per_key
@@ -148,3 +148,14 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(spark, spark_settings, how
 def test_collecting_fails_rather_than_cutting_short(spark):
     with pytest.raises(ValueError, match="at most 3 ids"):
         collect_at_most(spark.range(4), 3, "ids")
+
+
+def test_fitting_sorted_ranges_first_gives_the_same_isotonic_map(spark, spark_settings):
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    scores = spark.range(4000).selectExpr("int(id % 3) AS key", "round(rand(1), 3) AS score", "rand(2) AS draw")
+    rows = scores.withColumn("label", F.expr("int(draw < score)"))
+    points = isotonic_fit(count_scores(rows, ["key"], "score", "label", "label"), ["key"])
+    score = F.col("score").cast("double")
+    steps = points.groupBy("key", "calibrated_probability")
+    expected = steps.agg(F.min(score), F.max(score), F.sum("n_positive"), F.sum("n")).drop("calibrated_probability")
+    assert rows_of(isotonic_steps(rows)) == rows_of(expected)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.dictionary import LABEL
-from riskloom.learning import boosting, training_set
+from riskloom.learning import boosting, forest, training_set
 from riskloom.learning.boosting import GradientBoosting, rank_without
 from riskloom.learning.calibrated import CalibratedBoosting
 from riskloom.learning.forest import RandomForest
@@ -13,7 +13,6 @@ from riskloom.learning.lineup import MajorityBaseline, held_out_predictions
 from riskloom.learning.logistic import LogisticRegression
 from riskloom.learning.shapley import LeafPaths, shapley_values
 from riskloom.learning.training_set import TrainingSet, cross_validation_set
-from riskloom.learning.trees import Candidates
 from riskloom.plans.modelling import cross_validate, tree_attributions
 from riskloom.queries.training import train_all_models
 from riskloom.sources.tables import read_tables
@@ -86,7 +85,8 @@ def test_a_forest_split_separates_what_can_be_separated(spark):
 
 
 def test_each_boosted_leaf_takes_a_tenth_of_the_newton_step(data):
-    trees, (inputs, labels) = data.model(SMALL_BOOSTING).trees[2], training_rows(data, 2)
+    keeps_every_tree = GradientBoosting(max_trees=12, tolerance=-1.0)
+    trees, (inputs, labels) = data.model(keeps_every_tree).trees[2], training_rows(data, 2)
     fitted = np.arange(len(labels)) % 10 != 9
     log_odds = np.full(fitted.sum(), trees.offset)
     assert len(trees.roots) == 12
@@ -113,15 +113,50 @@ def test_boosting_finds_an_interaction_that_the_linear_model_misses(data):
     assert worst_error(GradientBoosting()) < worst_error(LogisticRegression()) / 2
 
 
-def test_staggered_trees_predict_as_well_as_textbook_boosting(data):
-    trees, splits = data.model(SMALL_BOOSTING).trees[1], Candidates.of(data.preparation.terms[1])
-    rows = data.preparation.with_inputs(data.patients).orderBy("position").toPandas()
-    inputs, labels, held_out = np.stack(rows.inputs).T.copy(), rows[LABEL].to_numpy(), rows.fold.to_numpy() == 1
-    fitted = ~held_out
-    fitted[np.flatnonzero(fitted)[9::10]] = False
-    textbook = greedy_boosting(inputs[splits.term] <= splits.threshold[:, None], labels, fitted, len(trees.roots))
-    found, expected = (auc(labels[held_out], scores[held_out]) for scores in (trees.output(inputs), textbook))
-    assert found == pytest.approx(expected, abs=0.02)
+@pytest.mark.parametrize("learner", [GradientBoosting(), GradientBoosting(max_trees=10, max_depth=6)])
+def test_every_split_and_leaf_equals_that_of_textbook_boosting(data, learner):
+    trees, (inputs, labels) = data.model(learner).trees[1], training_rows(data, 1)
+    fitted = np.arange(len(labels)) % 10 != 9
+    goes_left = np.vstack([values <= np.unique(values)[:, None] for values in inputs])
+    textbook = greedy_boosting(goes_left, labels, fitted, len(trees.roots), learner.max_depth)
+    assert len(trees.roots) >= 10 and trees.output(inputs)[fitted] == pytest.approx(textbook[fitted], abs=1e-7)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(trees=60, max_depth=None), GradientBoosting()], ids=kind)
+def test_a_threshold_among_the_highest_values_is_learned(spark, learner):
+    patients = [{**patient, LABEL: int(patient["chol"] > 393)} for patient in random_patients(20_000)]
+    scored = cross_validate(table(spark, "patient_records", patients), learner, fold_count=4)
+    assert scored.where("true_label = 1").agg(F.avg("predicted_class")).first()[0] > 0.95
+
+
+def test_a_forest_can_grow_to_any_depth(data):
+    trees = data.model(RandomForest(trees=5, max_depth=None, min_leaf_rows=1)).trees[1]
+    nodes, depth = trees.roots, 0
+    while len(nodes := nodes[trees.left[nodes] != nodes]):
+        nodes, depth = np.concatenate([trees.left[nodes], trees.right[nodes]]), depth + 1
+    assert depth > 14
+
+
+def test_forests_too_large_to_send_are_refused(data, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_FOREST_NODES", 100)
+    with pytest.raises(ValueError, match="exceed 100 nodes"):
+        RandomForest(trees=5, max_depth=None).fit(data)
+
+
+def test_each_calibration_map_is_fitted_on_the_scores_that_it_maps_and_is_applied(data):
+    model, (inputs, labels) = data.model(SMALL_LEARNERS[2]), training_rows(data, 1)
+    for inner, (trees, scores, rates) in enumerate(model.members[1]):
+        own_scores, own_labels = sigmoid(trees.output(inputs))[inner::2], labels[inner::2]
+        mapped = np.interp(own_scores, scores, rates).round(9)
+        assert np.abs(scores[:, None] - own_scores).min(axis=1).max() < 1e-15 and (np.diff(rates) >= 0).all()
+        assert all(own_labels[mapped == rate].mean() == pytest.approx(rate) for rate in np.unique(mapped))
+
+    patients = data.patients.where("fold = 1")
+    held_out = np.stack(data.preparation.with_inputs(patients).orderBy("patient_id").toPandas().inputs).T.copy()
+    raw = [sigmoid(member.trees.output(held_out)) for member in model.members[1]]
+    expected = np.mean([np.interp(scores, *member[1:]) for scores, member in zip(raw, model.members[1])], axis=0)
+    assert model.score(patients).orderBy("patient_id").toPandas().probability.to_numpy() == pytest.approx(expected)
+    assert np.abs(expected - np.mean(raw, axis=0)).mean() > 0.05
 
 
 def test_sharing_passes_with_calibration_does_not_change_the_boosted_model(data):
@@ -138,10 +173,14 @@ def test_inner_folds_are_even():
 
 
 @pytest.mark.parametrize("learner", SMALL_LEARNERS, ids=kind)
-def test_a_fold_does_not_influence_its_own_model_nor_does_the_partitioning(data, learner, monkeypatch):
+def test_neither_its_own_fold_nor_the_partitioning_influences_a_model(data, learner, monkeypatch, spark_settings):
     own = F.col("fold") == 1
     expected = rows_of(data.model(learner).score(data.patients.where(own)), "patient_id", "probability")
     monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr(training_set, "BATCHES_PER_BLOCK", 2)
+    monkeypatch.setattr(forest, "MIN_ROWS_PER_SHARD", 800)
+    monkeypatch.setattr(forest, "NODES_PER_KEY", 3)
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     changes = {"age": F.col("age") * 3, LABEL: 1 - F.col(LABEL), "cp": F.lit("asymptomatic")}
     within_fold = {name: F.when(own, value).otherwise(F.col(name)) for name, value in changes.items()}
     changed = data.patients.withColumns(within_fold)
@@ -157,6 +196,8 @@ def test_boosting_survives_losing_its_cache_after_every_pass(spark, data, monkey
         return sums
 
     expected = data.model(SMALL_BOOSTING).trees[1]
+    monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 800)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
     monkeypatch.setattr(boosting, "add_up", add_up_then_lose_cache)
     assert SMALL_BOOSTING.fit(data).trees[1].value.tolist() == expected.value.tolist()
 
