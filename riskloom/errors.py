@@ -9,6 +9,10 @@ class MissingInputError(StudyError):
     """A job needs rows that an earlier job should have stored."""
 
 
+class SettingsMismatchError(StudyError):
+    """A job would continue or explain earlier work with other settings than that work had."""
+
+
 class RejectedRecordsError(StudyError):
     """Strict cleaning met records that it cannot keep."""
 

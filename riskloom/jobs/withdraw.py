@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import total
+from riskloom.jobs.lineage import WITHDRAWN_SITES, note_cohort_change
 from riskloom.operators.reshape import union_all
 from riskloom.operators.small_tables import join_dimension
 from riskloom.plans.runs import RUN
 from riskloom.session import run_all
-from riskloom.sources.schemas import STUDY_TABLES
-from riskloom.sources.store import Store
+from riskloom.sources.schemas import SERVING_TABLES, STUDY_TABLES, TABLES
+from riskloom.sources.store import Commit, Store
 
 
 def cascade_delete(store: Store, site_code: str | None = None, runs_before: datetime | None = None) -> DataFrame:
     """Withdraw a site's patients and retire the runs before a time, then drop every row that lacks a parent.
 
-    All tables change in one commit. Returns the rows before and after per table and run, and in total for the cohort.
+    The site also leaves the raw, quarantine and serving tables, and later deliveries from it are not stored. All
+    tables change in one commit. Returns the rows before and after per table and run, and in total for the cohort.
     """
     with store.commit() as commit:
         cohort, runs = commit.read("patient_records"), commit.read("model_runs")
@@ -33,10 +35,31 @@ def cascade_delete(store: Store, site_code: str | None = None, runs_before: date
                 surviving[name] = join_dimension(before[name], surviving["model_runs"].select(RUN), [RUN], "left_semi")
                 if "patient_id" in table.parents:
                     surviving[name] = surviving[name].join(surviving["patient_records"], "patient_id", "left_semi")
-        after = run_all(store.spark, *[partial(commit.rewrite, name, rows) for name, rows in surviving.items()])
+        rewritten = {**surviving, **_other_survivors(commit, site_code, runs.subtract(surviving["model_runs"]))}
+        after = run_all(store.spark, *[partial(commit.rewrite, name, rows) for name, rows in rewritten.items()])
+        if site_code is not None and site_code not in (withdrawn := commit.marked(WITHDRAWN_SITES) or []):
+            commit.mark(WITHDRAWN_SITES, [*withdrawn, site_code])
+            note_cohort_change(commit)
     return union_all(_tally(name, before[name], rows) for name, rows in zip(surviving, after))
 
 
+def _other_survivors(commit: Commit, site_code: str | None, retired_runs: DataFrame) -> dict[str, DataFrame]:
+    """What stays of the tables that come before the cohort, and of those that serve its results."""
+    surviving, of_site = {}, []
+    for name, table in TABLES.items():
+        if site_code is not None and "site_code" in table.columns and commit.has(name):
+            rows, is_withdrawn = commit.read(name), F.col("site_code").eqNullSafe(site_code)
+            surviving[name] = rows.where(~is_withdrawn)
+            if "patient_id" in table.columns:
+                of_site.append(rows.where(is_withdrawn).select("patient_id"))
+    for name, table in SERVING_TABLES.items():
+        if commit.has(name) and RUN in table.columns:
+            surviving[name] = join_dimension(commit.read(name), retired_runs.select(RUN), [RUN], "left_anti")
+        if commit.has(name) and "patient_id" in table.columns and of_site:
+            surviving[name] = surviving.get(name, commit.read(name)).join(union_all(of_site), "patient_id", "left_anti")
+    return surviving
+
+
 def _tally(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     keys = [RUN] if RUN in before.columns else []
     both = before.select(*keys, F.lit(0).alias("is_after")).union(after.select(*keys, F.lit(1)))

@@ -18,9 +18,10 @@ class RowRule(NamedTuple):
     broken: Column
 
 
-def not_null(column: str) -> RowRule:
-    """The column needs a value; empty text is one."""
-    return RowRule("not_null", column, F.col(column).isNull())
+def not_null(column: str, unless_flag: str | None = None) -> RowRule:
+    """The column needs a value, unless the named flag is 1; empty text is a value."""
+    missing = F.col(column).isNull()
+    return RowRule("not_null", column, missing & ~F.col(unless_flag).eqNullSafe(1) if unless_flag else missing)
 
 
 def max_length(column: str, length: int) -> RowRule:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -62,6 +63,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame only once within a ``with`` block. Lost blocks are rebuilt from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def spread_over_cores(frame: DataFrame, *order: str) -> DataFrame:
     """Before costly work per row, split a scan or checkpoint that has fewer partitions than there are cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """The headerless files that sites deliver, read as a table of numbered lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,18 @@ from riskloom.operators.skew import hot_groups
 from riskloom.session import materialize
 from riskloom.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 def read_delivery(spark: SparkSession, folder: str, default_site: str = "unknown") -> DataFrame:
-    """Read all files below a folder in the layout of ``source_lines``.
+    """Read the files below a folder in the layout of ``source_lines``.
 
     A file is named by its path below the folder. Its site is the first subfolder on that path, or ``default_site``
     if there is none, and it counts as sent when it was last modified. Large files are read in parallel splits.
+    Spark cannot read files or folders whose names start with ``_`` or ``.``; each of them is reported in a warning.
     """
+    for path in Folder(spark, folder).hidden_paths():
+        log.warning("Skipping %s because of the first character of its name. Rename it to have it loaded.", path)
     prefix = Folder(spark, folder).absolute_path().rstrip("/") + "/"
     encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,19 @@ class Folder:
         """Whether the entry exists."""
         return self._system.exists(self._entry(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._folder).getLength()
+
+    def hidden_paths(self) -> list[str]:
+        """The entries at any depth that Spark's readers skip because their names start with ``_`` or ``.``."""
+        root = self.absolute_path().rstrip("/")
+        pattern, found = self._path_class(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.url())), []
+        while self._system.globStatus(pattern):
+            found += [status.getPath() for status in self._system.globStatus(self._path_class(pattern, "[_.]*"))]
+            pattern = self._path_class(pattern, "[^_.]*")
+        return sorted(path.toUri().getPath().removeprefix(f"{root}/") for path in found)
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from riskloom.dictionary import CODE_LABELS, FEATURES, FEATURES_IN_FILE_ORDER, FIELDS, LABEL
+from riskloom.dictionary import CODE_LABELS, FEATURES, FEATURES_IN_FILE_ORDER, FIELDS, IMPUTATION_METHODS, LABEL
 
 
 @dataclass(frozen=True)
@@ -12,6 +12,8 @@ class Table:
 
     Every column outside ``optional`` is required, every entry of ``keys`` is unique, and ``parents`` names the table
     that a column points to. ``slice_key`` is a whole-number SQL expression by which parts of the table are replaced.
+    A column in ``excused_by`` may be null where the named flag is 1. A table with a ``newest`` order is stored as
+    changes: of the rows with one key, the last in that order counts.
     """
 
     columns: Mapping[str, str]
@@ -20,6 +22,8 @@ class Table:
     labels: Mapping[str, Sequence] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
     slice_key: str | None = None
+    excused_by: Mapping[str, str] = field(default_factory=dict)
+    newest: Sequence[str] = ()
 
     @property
     def ddl(self) -> str:
@@ -37,10 +41,6 @@ CREATED = {"created_at": "timestamp"}
 OF_RUN = {"model_run_id": "model_runs"}
 OF_RUN_AND_PATIENT = {**OF_RUN, "patient_id": "patient_records"}
 
-# Serving tables keep blocks of 16,384 consecutive ids together and deal the blocks out to 1,024 slices. Patients
-# arrive roughly in id order, so an upsert rewrites few slices.
-PATIENT_SLICE = "pmod(shiftright(patient_id, 14), 1024)"
-
 STUDY_TABLES = {
     "raw_records": Table(
         {"patient_id": "bigint", "site_code": "string", **RAW_FIELDS, **CREATED},
@@ -60,6 +60,7 @@ STUDY_TABLES = {
             **{name: tuple(labels.values()) for name, labels in CODE_LABELS.items()},
             **dict.fromkeys(COHORT_FLAGS, BINARY),
         },
+        excused_by={name: f"{name}_was_imputed" for name in IMPUTATION_METHODS},
     ),
     "quality_checks": Table(
         {
@@ -217,7 +218,7 @@ SERVING_TABLES = {
             "n_imputed": "int",
         },
         keys=[["patient_id"]],
-        slice_key=PATIENT_SLICE,
+        newest=["examined_at", "submission_id"],
     ),
     "latest_predictions": Table(
         {
@@ -228,7 +229,7 @@ SERVING_TABLES = {
             "prediction_id": "bigint",
         },
         keys=[["model_type", "patient_id"]],
-        slice_key=PATIENT_SLICE,
+        newest=["model_run_id", "prediction_id"],
     ),
     "quality_counters": Table(
         {

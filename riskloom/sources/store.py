@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ConflictError, IntegrityError
 from riskloom.operators.constraints import allowed_label, count_orphans, count_violations, not_null
-from riskloom.operators.reshape import union_all
+from riskloom.operators.reshape import last_per_key, union_all
 from riskloom.operators.small_tables import local_table
 from riskloom.session import scratch_folder
 from riskloom.sources.files import Folder
@@ -26,6 +26,7 @@ from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import table_path
 
 OWN_FOLDER = re.compile(r"[0-9a-f]{32}|slice=-?[0-9]+")
+FOLDED_AT_ONCE = 4
 
 # Streams of one application take turns in numbering their commits.
 _COMMITTING = threading.Lock()
@@ -61,19 +62,18 @@ class Snapshot:
         """A part's full address. Only adopted files are listed with one, so a store can be moved or copied."""
         return path if ":/" in path else f"{self.root}/{path}"
 
-    def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
-        """A table, or only some slices of it. A table that was never written is empty."""
-        table = TABLES[name]
+    def read(self, name: str, parts: Collection[Part] | None = None) -> DataFrame:
+        """A table, or what some of its parts hold. A table that was never written is empty."""
+        table, parts = TABLES[name], self.parts.get(name, []) if parts is None else parts
         paths_by_replaced = defaultdict(list)
-        for part in self.parts.get(name, []):
-            if slices is None or part.slice is None or part.slice in slices:
-                paths_by_replaced[part.replaced].append(self.locate(part.path))
+        for part in parts:
+            paths_by_replaced[part.replaced].append(self.locate(part.path))
         scans = []
         for replaced, paths in paths_by_replaced.items():
             scan = self.spark.read.schema(table.ddl).parquet(*paths)
             scans.append(scan.where(~F.expr(table.slice_key).isin(*replaced)) if replaced else scan)
         rows = union_all(scans) if scans else local_table(self.spark, [], table.ddl)
-        return rows if slices is None else rows.where(F.expr(table.slice_key).isin(*slices))
+        return last_per_key(rows, table.keys[0], table.newest) if table.newest and len(parts) > 1 else rows
 
 
 class Commit:
@@ -90,10 +90,10 @@ class Commit:
         self._new_rows: list[tuple[str, DataFrame]] = []
         self._optional_parents: set[str] = set()
 
-    def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table with this commit's changes so far."""
         self.used_tables.add(name)
-        return self.snapshot.read(name, slices)
+        return self.snapshot.read(name)
 
     def has(self, name: str) -> bool:
         """Whether anything was ever written to a table."""
@@ -108,6 +108,10 @@ class Commit:
         """Remember a JSON value, such as the last batch that a stream has stored."""
         self.new_marks[name] = value
 
+    def marked(self, name: str) -> Any:
+        """The value of a mark with this commit's changes so far, or None."""
+        return {**self.snapshot.marks, **self.new_marks}.get(name)
+
     def allow_orphans(self, parent: str) -> None:
         """Let validation accept new rows that point to a missing row of this table."""
         self._optional_parents.add(parent)
@@ -116,14 +120,41 @@ class Commit:
         """List a table, empty unless it exists."""
         self._parts(name)
 
+    def clear(self, name: str) -> None:
+        """Remove all rows of a table."""
+        self._parts(name).clear()
+
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet files. They are not copied, and no later change touches them."""
         self._parts(name)[:] = [Part(Folder(self.snapshot.spark, path).url())]
 
+    def adopt_from(self, name: str, source: Snapshot) -> None:
+        """Like ``adopt``, for the files of a table in another store."""
+        self._parts(name)[:] = [part._replace(path=source.locate(part.path)) for part in source.parts.get(name, [])]
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         return self._note_new(name, self._write(name, rows))
 
+    def append_batch(self, name: str, rows: DataFrame) -> None:
+        """Add one of many small batches, or for a table of changes the batch's last row per key.
+
+        Recent parts are folded into one, sorted by key, once the oldest of them no longer dwarfs the others. The
+        number of parts, and how often a row is rewritten, then grow only with the logarithm of the table's size.
+        """
+        table, parts = TABLES[name], self._parts(name)
+        self.append(name, last_per_key(rows, table.keys[0], table.newest) if table.newest else rows)
+        first, recent_bytes = len(parts), 0
+        for part in reversed(parts):
+            size = Folder(self.snapshot.spark, self.snapshot.locate(part.path)).size()
+            if size <= 2 * recent_bytes:
+                first = parts.index(part)
+            recent_bytes += size
+        if len(parts) - first >= FOLDED_AT_ONCE:
+            folded = self.snapshot.read(name, parts[first:])
+            del parts[first:]
+            self._write(name, folded.orderBy(*table.keys[0]) if table.keys else folded.hint("rebalance"))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a table with new ones."""
         return self._note_new(name, self.rewrite(name, rows))
@@ -159,7 +190,8 @@ class Commit:
 
     def _findings(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         table = TABLES[name]
-        rules = [not_null(column) for column in table.columns if column not in table.optional]
+        required = [column for column in table.columns if column not in table.optional]
+        rules = [not_null(column, table.excused_by.get(column)) for column in required]
         rules += [allowed_label(column, labels) for column, labels in table.labels.items()]
         rule = F.format_string(f"%s on {name}(%s)", "rule_name", "column_names")
         yield count_violations(rows, rules, table.keys).select(rule.alias("rule"), "violations")
@@ -264,12 +296,16 @@ class Store:
         return version, Snapshot(self.spark, self.root, listing)
 
 
-def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store in the shared folder that starts from some tables of a data folder and leaves them as they are."""
+def trial_store(spark: SparkSession, data_dir: str | Store, *tables: str) -> Store:
+    """A new store in the shared folder that starts from some tables of a data folder or store, which stays as it is."""
     store = Store(spark, scratch_folder(spark, "store"))
+    source = data_dir.snapshot() if isinstance(data_dir, Store) else None
     with store.commit() as commit:
         for name in tables:
-            commit.adopt(name, table_path(data_dir, name))
+            if source:
+                commit.adopt_from(name, source)
+            else:
+                commit.adopt(name, table_path(data_dir, name))
     return store
 
 

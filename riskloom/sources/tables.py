@@ -1,7 +1,10 @@
 """Input tables, which lie in a data folder as ``NAME.parquet``, either one file or a folder of files."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.errors import StudyError
 from riskloom.sources.schemas import TABLES
 
 BYTES_PER_BATCH = 64 * 1024**3
@@ -9,11 +12,18 @@ BYTES_PER_BATCH = 64 * 1024**3
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
+    if not isinstance(data_dir, str | PathLike):
+        raise StudyError(f"This needs the files of {name} in a data folder; a store will not do.")
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema. Files from before a column was added give null for it."""
+    """Read a table by its declared schema. Files from before a column was added give null for it.
+
+    A ``Store`` may stand in for the data folder, so that any analysis also runs on a study's own results.
+    """
+    if not isinstance(data_dir, str | PathLike):
+        return data_dir.read(name)
     return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.small_tables import join_dimension
-from riskloom.plans.cleaning import FillValues, cleaned_records, cohort_fill_values, rejected_records
+from riskloom.plans.cleaning import FillValues, cleaned_records, cohort_fill_values, parsed_once, rejected_records
 from riskloom.plans.ingest import LINE_KEY, accepted_lines, distinct_lines, malformed_lines
-from riskloom.session import run_all
+from riskloom.session import cached, run_all
 from riskloom.sources.store import Commit, Store
 from riskloom.streaming.sink import start_stream
 
@@ -17,7 +17,8 @@ def stream_load_lines(lines: DataFrame, store: Store, every: str | None = None)
     """Append each arriving line once, to ``raw_lines`` or ``quarantined_lines``.
 
     A line may come again after any time, so no watermark could bound the keys in Spark's state. A batch is instead
-    compared with the stored lines of the files that it mentions.
+    compared with the stored lines of the files that it mentions. Older lines are kept sorted by file, so the scan skips
+    all others by their Parquet statistics.
     """
 
     def write(commit: Commit, batch: DataFrame) -> None:
@@ -26,13 +27,14 @@ def stream_load_lines(lines: DataFrame, store: Store, every: str | None = None)
                 files = batch.select("file_name").distinct()
                 known = join_dimension(commit.read(table).select(*LINE_KEY), files, ["file_name"], "left_semi")
                 rows = rows.join(known, LINE_KEY, "left_anti")
-            commit.append(table, rows)
+            commit.append_batch(table, rows)
 
-        run_all(
-            store.spark,
-            lambda: append_new("raw_lines", accepted_lines(distinct_lines(batch))),
-            lambda: append_new("quarantined_lines", distinct_lines(malformed_lines(batch))),
-        )
+        with cached(batch):
+            run_all(
+                store.spark,
+                lambda: append_new("raw_lines", accepted_lines(distinct_lines(batch))),
+                lambda: append_new("quarantined_lines", distinct_lines(malformed_lines(batch))),
+            )
 
     return start_stream(lines, store, "load_lines", write, every=every)
 
@@ -48,10 +50,11 @@ def stream_clean_records(raw: DataFrame, cohort: DataFrame, store: Store, every:
     fill_values = FillValues(*store.marked(FILL_VALUES))
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        run_all(
-            store.spark,
-            lambda: commit.append("cleaned_arrivals", cleaned_records(batch, fill_values)),
-            lambda: commit.append("rejected_arrivals", rejected_records(batch)),
-        )
+        with parsed_once(batch) as records:
+            run_all(
+                store.spark,
+                lambda: commit.append_batch("cleaned_arrivals", cleaned_records(records, fill_values)),
+                lambda: commit.append_batch("rejected_arrivals", rejected_records(records)),
+            )
 
     return start_stream(raw, store, "clean_records", write, every=every)

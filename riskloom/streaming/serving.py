@@ -1,13 +1,17 @@
-"""Serving tables that hold one current row per patient. The table itself is the state."""
+"""Serving tables that give one current row per patient.
+
+The table itself is the state. A batch is appended as changes, so what it writes follows its own size, not the table's.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.learning.linear import load_linear_model
 from riskloom.plans.modelling import linear_scores
-from riskloom.plans.runs import RUN, in_runs
+from riskloom.plans.runs import in_runs
+from riskloom.sources.schemas import TABLES
 from riskloom.sources.store import Commit, Store
-from riskloom.streaming.sink import start_stream, upsert
+from riskloom.streaming.sink import start_stream
 
 
 def stream_score_patients(
@@ -17,7 +21,7 @@ def stream_score_patients(
     model = load_linear_model(linear_terms)
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        upsert(commit, "current_risk", linear_scores(batch, model), newest=["examined_at", "submission_id"])
+        commit.append_batch("current_risk", linear_scores(batch, model).select(*TABLES["current_risk"].columns))
 
     return start_stream(incoming, store, "score_patients", write, every=every)
 
@@ -28,6 +32,6 @@ def stream_latest_predictions(
     """Keep ``latest_predictions``: per model and patient, the prediction of the highest registered run."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        upsert(commit, "latest_predictions", in_runs(batch, runs), newest=[RUN, "prediction_id"])
+        commit.append_batch("latest_predictions", in_runs(batch, runs).select(*TABLES["latest_predictions"].columns))
 
     return start_stream(predictions, store, "latest_predictions", write, every=every)

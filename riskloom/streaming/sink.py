@@ -1,13 +1,11 @@
 """Writing a stream to the store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.reshape import last_per_key
-from riskloom.sources.schemas import TABLES
+from riskloom.jobs.lineage import without_withdrawn
 from riskloom.sources.store import Commit, Store
 
 
@@ -22,7 +20,7 @@ def start_stream(
     """Hand each micro-batch to ``write``. The stream ends once it has caught up, unless it runs ``every`` so often.
 
     A batch's number is committed together with its rows. When Spark replays the batch after a stop, the number shows
-    that it is stored already.
+    that it is stored already. Rows of withdrawn sites are left out.
     """
     mark = f"stream/{name}"
 
@@ -35,7 +33,7 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         with store.commit() as commit:
-            write(commit, batch)
+            write(commit, without_withdrawn(batch, commit) if "site_code" in batch.columns else batch)
             commit.mark(mark, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -46,15 +44,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert(commit: Commit, table: str, batch: DataFrame, newest: Sequence[str]) -> None:
-    """Merge a batch into a serving table, keeping per key the row that sorts last by ``newest``.
-
-    Only the slices that the batch touches are read and rewritten, and a serving table has at most 1,024.
-    """
-    (key,), slice_key = TABLES[table].keys, F.expr(TABLES[table].slice_key)
-    touched = [row[0] for row in batch.select(slice_key).distinct().collect()]
-    stored = commit.read(table, touched)
-    merged = last_per_key(batch.select(*stored.columns).unionByName(stored), key, newest)
-    commit.replace_slices(table, merged.withColumn("part", slice_key).hint("rebalance", "part").drop("part"), touched)

@@ -56,13 +56,45 @@ def test_a_restart_keeps_the_first_fill_values(spark, store, tmp_path):
     assert rows_of(store.read("cleaned_arrivals"), "patient_id", "ca", "ca_was_imputed") == [(1, 2, 1), (2, 2, 1)]
 
 
-def test_an_upsert_rewrites_only_the_slices_that_it_touches(spark, store, tmp_path):
-    runs, parts = table(spark, "model_runs", [{}, {}]), []
-    for run_id, patients in ((1, [1, 100_000]), (2, [100_000]), (3, [1])):
+def test_the_highest_registered_run_counts_whatever_the_order_of_batches(spark, store, tmp_path):
+    runs = table(spark, "model_runs", [{}, {}])
+    for run_id, patients in ((2, [100_000]), (1, [1, 100_000]), (3, [1])):
         rows = [{"model_run_id": run_id, "patient_id": patient, "predicted_probability": 0} for patient in patients]
         save(spark, tmp_path, "model_predictions", rows)
         arriving = stream_table(spark, str(tmp_path), "model_predictions")
         stream_latest_predictions(arriving, runs, store).awaitTermination()
-        parts.append(set(store.snapshot().parts["latest_predictions"]))
     assert rows_of(store.read("latest_predictions"), "patient_id", "model_run_id") == [(1, 1), (100_000, 2)]
-    assert len(parts[0] & parts[1]) == 1 and parts[1] == parts[2]
+
+
+def test_scattered_batches_write_in_proportion_to_themselves_and_leave_few_parts(spark, tmp_path):
+    store, size, batches = Store(spark, tmp_path / "store"), 400_000, 24
+    runs = table(spark, "model_runs", [{}, {}])
+
+    def catch_up() -> int:
+        arriving = stream_table(spark, str(tmp_path), "model_predictions", bytes_per_batch=1)
+        stream_latest_predictions(arriving, runs, store).awaitTermination()
+        return sum(path.stat().st_size for path in (tmp_path / "store").rglob("*.parquet"))
+
+    spark.range(size, numPartitions=1).selectExpr(
+        *("id AS prediction_id", "1L AS model_run_id", "id * 50 AS patient_id", "1 AS fold", "0 AS predicted_class"),
+        *("CAST(rand(1) AS DECIMAL(7, 6)) AS predicted_probability", "0 AS true_label", "now() AS created_at"),
+    ).write.parquet(str(tmp_path / "model_predictions.parquet"))
+    table_bytes, (first_part,) = catch_up(), store.snapshot().parts["latest_predictions"]
+    for batch in range(batches):
+        patients = range(50 * batch, 50 * size, 50 * size // 100)
+        rows = [{"model_run_id": 2, "patient_id": patient, "predicted_probability": 1} for patient in patients]
+        save(spark, tmp_path, "model_predictions", rows)
+
+    assert catch_up() - table_bytes < table_bytes / 20
+    parts = store.snapshot().parts["latest_predictions"]
+    assert parts[0] == first_part and len(parts) <= 7 and store.marked("stream/latest_predictions") == batches
+    by_run = store.read("latest_predictions").groupBy("model_run_id").count()
+    assert rows_of(by_run) == [(1, size - 100 * batches), (2, 100 * batches)]
+
+
+def test_folding_appended_batches_keeps_every_row(spark, store):
+    for number in range(9):
+        with store.commit() as commit:
+            commit.append_batch("cleaned_arrivals", table(spark, "patient_records", [{"patient_id": number}]))
+    assert rows_of(store.read("cleaned_arrivals"), "patient_id") == [(number,) for number in range(9)]
+    assert len(store.snapshot().parts["cleaned_arrivals"]) < 4
