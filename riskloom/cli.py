@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.dictionary import CODE_LABELS, FOLD_COUNT, SEED
 from riskloom.errors import StudyError
 from riskloom.jobs import attributions, clean, evaluate, explain, export, load, profile, report, serve, study, withdraw
+from riskloom.jobs.analyse import analyse_extracts
+from riskloom.jobs.cohort_page import CohortFilter, publish_cohort_pages
+from riskloom.jobs.lookup import look_up_patient, offer_patients, publish_glossary
+from riskloom.jobs.reload import reload_delivery
 from riskloom.jobs.train import Training, train_models
+from riskloom.jobs.validate import validate_on_delivery
+from riskloom.learning.boosting import GradientBoosting
+from riskloom.learning.forest import RandomForest
 from riskloom.learning.lineup import EXPLAINABLE_MODELS, study_lineup
 from riskloom.plans.cohort import filter_cohort
+from riskloom.plans.drill_down import ANY_OUTCOME, OUTCOME_FILTERS
 from riskloom.plans.quality import EXPECTED_ROWS
 from riskloom.queries.catalog import all_queries
-from riskloom.session import build_session
+from riskloom.session import build_session, scratch_folder
 from riskloom.sources.deliveries import read_delivery
 from riskloom.sources.schemas import STUDY_TABLES, TABLES
 from riskloom.sources.store import Store
@@ -57,6 +65,12 @@ OPTIONS = {
     "--ages": {"nargs": 2, "type": int, "metavar": ("FROM", "TO")},
     "--seed": {"type": int, "default": SEED},
     "--folds": {"type": int, "default": FOLD_COUNT},
+    "--forest-depth": {"type": int, "default": RandomForest.max_depth, "help": "most splits on a path; 0 for no limit"},
+    "--boosting-depth": {"type": int, "default": GradientBoosting.max_depth, "help": "most splits on a path"},
+    "--extracts": {"help": "folder into which the dashboard's extracts were exported"},
+    "--model": {"required": True, "help": "model type whose latest run is used"},
+    "--outcome": {"choices": OUTCOME_FILTERS, "default": ANY_OUTCOME},
+    "--id": {"type": int, "help": "patient to show; by default the first who matches"},
     "--code-version": {"help": "commit to record with each run"},
     "--models": {"nargs": "+", "choices": list(study_lineup()), "help": "by default all six"},
     "--explain": {"nargs": "+", "choices": EXPLAINABLE_MODELS, "default": explain.EXPLAINED_MODELS},
@@ -70,21 +84,29 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS)},
     "table": {"choices": list(TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
 }
-TRAINING_OPTIONS = ["--run-time", "--seed", "--folds", "--code-version"]
+TRAINING_OPTIONS = ["--run-time", "--seed", "--folds", "--forest-depth", "--boosting-depth", "--code-version"]
 
-# The options of each subcommand. What it does is the method of ``Commands`` that has its name.
+# The options of each subcommand; of those in a tuple it takes exactly one. What it does is the method of
+# ``Commands`` that has its name.
 COMMAND_OPTIONS = {
     "study": ["--store", "--output", "--lines", "--files", "--stage", "--expected-rows", *TRAINING_OPTIONS],
     "adopt": ["--store", "--data", "--tables"],
     "load": ["--store", "--lines", "--files", "--run-time"],
     "clean": ["--store", "--delivery", "--run-time", "--expected-rows", "--strict"],
+    "reload": ["--store", "--lines", "--files", "--run-time", "--expected-rows"],
     "merge": ["--store", "--delivery", "--strict"],
     "report": ["--store", "--output"],
     "profile": ["--store", "--output", "--sex", "--pain", "--ages"],
+    "page": [("--store", "--data"), "--output", "--sex", "--pain", "--ages"],
     "train": ["--store", "--models", *TRAINING_OPTIONS],
     "evaluate": ["--store", "--output"],
     "explain": ["--store", "--output", "--explain", *TRAINING_OPTIONS],
     "export": ["--store", "--output"],
+    "analyse": [("--store", "--extracts"), "--output"],
+    "glossary": ["--store", "--data"],
+    "patients": ["--store", "--model", "--outcome", "--save"],
+    "patient": ["--store", "--model", "--outcome", "--id", "--save"],
+    "validate": ["--store", "--data", "--output"],
     "fit": ["--store"],
     "score": ["--store", "--data"],
     "replace": ["--store", "--data", "--run-time"],
@@ -93,7 +115,7 @@ COMMAND_OPTIONS = {
     "stream": ["stream", "--store", "--data", "--every"],
     "show": ["table", "--store", "--save"],
     "unused": ["--store"],
-    "query": ["query", "--data", "--save"],
+    "query": ["query", ("--store", "--data"), "--save"],
 }
 
 
@@ -102,7 +124,7 @@ class Commands:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self._spark, self._args = spark, args
-        self._store = Store(spark, args.store, validate=not args.no_validation) if "store" in args else None
+        self._store = Store(spark, args.store, not args.no_validation) if getattr(args, "store", None) else None
         self._run_time = getattr(args, "run_time", None) or datetime.now(timezone.utc).replace(microsecond=0)
 
     def study(self) -> DataFrame:
@@ -118,7 +140,7 @@ class Commands:
         return study.table_sizes(self._store)
 
     def load(self) -> DataFrame:
-        """Replace the raw table with the delivered lines."""
+        """Replace the raw table with the delivered lines, and delete all rows about the old patients."""
         return load.load_raw_records(self._store, self._lines(), self._run_time)
 
     def clean(self) -> DataFrame:
@@ -126,6 +148,10 @@ class Commands:
         args = self._args
         return clean.check_and_clean(self._store, self._delivery(), self._run_time, args.expected_rows, args.strict)
 
+    def reload(self) -> DataFrame:
+        """Load and clean a new delivery in a used store, keeping the history of runs and checks."""
+        return reload_delivery(self._store, self._lines(), self._run_time, self._args.expected_rows)
+
     def merge(self) -> DataFrame:
         """Clean a delivery and upsert it into the cohort."""
         return clean.merge_delivery(self._store, self._delivery(), self._args.strict).groupBy("merge_action").count()
@@ -140,6 +166,12 @@ class Commands:
         patients = filter_cohort(self._store.read("patient_records"), self._args.sex, self._args.pain, self._args.ages)
         return profile.profile_cohort(patients, self._args.output)
 
+    def page(self) -> DataFrame:
+        """Publish the cohort page of the patients who pass the filters, with histograms and all scatter points."""
+        cohort = read_table(self._spark, self._store or self._args.data, "patient_records")
+        chosen = CohortFilter(self._args.sex, self._args.pain, self._args.ages)
+        return publish_cohort_pages(cohort, {"chosen": chosen}, self._args.output)
+
     def train(self) -> DataFrame:
         """Cross-validate classifiers and store each as a new run."""
         run_ids = train_models(self._store, self._training(self._args.models))
@@ -158,6 +190,29 @@ class Commands:
         """Publish the dashboard's CSV extracts."""
         return export.export_dashboard(self._store, self._args.output)
 
+    def analyse(self) -> DataFrame:
+        """Publish the leaderboard, headline and other analyses from a study's extracts, or from its store."""
+        extracts = self._args.extracts or scratch_folder(self._spark, "dashboard")
+        if self._store:
+            export.export_dashboard(self._store, extracts)
+        return analyse_extracts(self._spark, extracts, self._args.output)
+
+    def glossary(self) -> DataFrame:
+        """Store the glossary of a data folder with the study."""
+        return publish_glossary(self._store, self._input("feature_glossary")).orderBy("feature_no")
+
+    def patients(self) -> DataFrame:
+        """List the explained patients of a model who have an outcome."""
+        return offer_patients(self._store, self._args.model, self._args.outcome)
+
+    def patient(self) -> DataFrame:
+        """Show one patient's record in plain words beside its contributions."""
+        return look_up_patient(self._store, self._args.model, self._args.outcome, self._args.id)
+
+    def validate(self) -> DataFrame:
+        """Fit the linear model on the cohort and judge it on the unseen patients among a folder's raw records."""
+        return validate_on_delivery(self._store.read("patient_records"), self._input("raw_records"), self._args.output)
+
     def fit(self) -> DataFrame:
         """Fit the linear model on the whole cohort and save it."""
         return serve.fit_linear_model(self._store)
@@ -196,8 +251,8 @@ class Commands:
             print(folder)
 
     def query(self) -> DataFrame:
-        """Run one analysis over a folder of tables, which stays as it is."""
-        return all_queries()[self._args.query](self._spark, self._args.data)
+        """Run one analysis over a study's store or a folder of tables, which stays as it is."""
+        return all_queries()[self._args.query](self._spark, self._store or self._args.data)
 
     def _input(self, name: str) -> DataFrame:
         return read_table(self._spark, self._args.data, name)
@@ -215,7 +270,7 @@ class Commands:
         return self._store.read("raw_records")
 
     def _training(self, model_types: Sequence[str] | None = None) -> Training:
-        lineup = study_lineup(self._args.seed)
+        lineup = study_lineup(self._args.seed, self._args.forest_depth or None, self._args.boosting_depth)
         learners = {name: learner for name, learner in lineup.items() if model_types is None or name in model_types}
         return Training(self._run_time, self._args.seed, self._args.folds, self._args.code_version, learners)
 
@@ -230,7 +285,12 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(getattr(Commands, name))
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            if isinstance(option, str):
+                subparser.add_argument(option, **OPTIONS[option])
+            else:
+                either = subparser.add_mutually_exclusive_group(required=True)
+                for alternative in option:
+                    either.add_argument(alternative, **{**OPTIONS[alternative], "required": False})
     return parser
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.dictionary import FEATURES
+from riskloom.dictionary import FEATURES, FEATURES_IN_FILE_ORDER
 from riskloom.operators.reshape import melt
-from riskloom.operators.small_tables import join_dimension
+from riskloom.operators.small_tables import join_dimension, local_table
 
 
 def with_wording(rows: DataFrame, glossary: DataFrame) -> DataFrame:
@@ -23,6 +23,13 @@ def value_text() -> Column:
     return F.coalesce(F.try_element_at("value_labels", "feature_value"), with_unit, "feature_value", F.lit(""))
 
 
+def glossary_table(glossary: DataFrame) -> DataFrame:
+    """Every feature in file order with its readable label and meaning, whether or not the glossary has it."""
+    numbered = [(name, number) for number, name in enumerate(FEATURES_IN_FILE_ORDER, start=1)]
+    features = local_table(glossary.sparkSession, numbered, "feature_name string, feature_no int")
+    return with_wording(features, glossary).select("feature_name", "feature_no", "display_name", "help_text")
+
+
 def plain_language_records(cohort: DataFrame, glossary: DataFrame) -> DataFrame:
     """Every patient's feature values in words that a non-clinician can read."""
     values = melt(cohort, ["patient_id"], FEATURES, "feature_name", "feature_value", "string")

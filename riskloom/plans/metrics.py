@@ -32,6 +32,11 @@ def long_metrics(metrics: DataFrame, keys: Sequence[str], names: Sequence[str] =
     return melt(metrics, keys, names, "metric_name", "metric_value", "double").dropna(subset=["metric_value"])
 
 
+def wide_metrics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inverse of ``long_metrics``: a column per metric, null where it is undefined."""
+    return values.groupBy(*keys).pivot("metric_name", list(METRICS)).agg(F.max(F.col("metric_value").cast("double")))
+
+
 def latest_run_metrics(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The seven metrics of each model's latest run, per fold and pooled."""
     return long_metrics(fold_and_pooled_metrics(in_latest_runs(predictions, runs), [MODEL]), [MODEL, "fold"])
@@ -48,13 +53,19 @@ def confusion_matrices(runs: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def model_leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The latest runs side by side, ranked by ROC AUC and by Brier score, with the selected model marked."""
+    """The latest runs as ``ranked_models``, with their metrics to three decimals."""
+    ranked = ranked_models(metrics_by(in_latest_runs(predictions, runs), [MODEL]))
+    return ranked.withColumns({name: F.bround(name, 3) for name in METRICS})
+
+
+def ranked_models(pooled: DataFrame) -> DataFrame:
+    """The models' pooled metrics side by side, ranked by ROC AUC and by Brier score, with the selected one marked."""
     by_auc = [F.desc_nulls_last("roc_auc"), MODEL]
     is_baseline = F.col(MODEL) == BASELINE_MODEL
-    return metrics_by(in_latest_runs(predictions, runs), [MODEL]).select(
+    return pooled.select(
         MODEL,
         title(F.col(MODEL)).alias("display_name"),
-        *[F.bround(name, 3).alias(name) for name in ("roc_auc", "pr_auc", *RATES, "brier_score")],
+        *["roc_auc", "pr_auc", *RATES, "brier_score"],
         F.row_number().over(Window.orderBy(*by_auc)).alias("auc_rank"),
         F.row_number().over(Window.orderBy("brier_score", MODEL)).alias("brier_rank"),
         (~is_baseline & (F.row_number().over(Window.orderBy(is_baseline, *by_auc)) == 1)).alias("is_selected"),

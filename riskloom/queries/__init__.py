@@ -1,6 +1,7 @@
 """Every analysis, job and stream as a function of a session and a data folder that returns one DataFrame.
 
 Queries never change the data folder. Those that write do so in a new trial store inside the cluster's shared folder.
+All but the streams also take a ``Store`` in place of the folder.
 """
 
 from datetime import datetime, timezone

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import evaluate
+from riskloom.jobs import evaluate, validate
 from riskloom.operators.isotonic import isotonic_fit
-from riskloom.plans import calibration, curves, history, metrics, subgroups, thresholds
+from riskloom.operators.scores import METRICS
+from riskloom.plans import calibration, comparison, curves, history, metrics, subgroups, thresholds
 from riskloom.plans.runs import MODEL, RUN, in_latest_runs, latest_score_counts
 from riskloom.session import materialize, scratch_folder
 from riskloom.sources.store import trial_store
@@ -44,6 +45,22 @@ def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.fold_stability(metrics.metrics_by(_latest_predictions(spark, data_dir), [MODEL, "fold"]))
 
 
+def fold_stability_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the variation between folds for all seven metrics."""
+    return metrics.fold_stability(metrics.metrics_by(_latest_predictions(spark, data_dir), [MODEL, "fold"]), METRICS)
+
+
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real differences in ROC AUC from ties, for each pair of models on the same patients."""
+    return comparison.paired_model_comparison(*read_tables(spark, data_dir, *STORED_RUNS))
+
+
+def validate_on_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the linear model on the cohort and judge it on the delivery's unseen patients, overall and by site."""
+    cohort, raw = read_tables(spark, data_dir, "patient_records", "raw_records")
+    return validate.validate_on_delivery(cohort, raw, scratch_folder(spark, "validation"))
+
+
 def model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact ROC and precision-recall curves of the latest runs."""
     return curves.model_curves(_latest_score_counts(spark, data_dir))

@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import profile
+from riskloom.jobs import lookup, profile
+from riskloom.jobs.cohort_page import CohortFilter, publish_cohort_pages
 from riskloom.plans import cohort, distributions, glossary
 from riskloom.session import scratch_folder
+from riskloom.sources.store import trial_store
 from riskloom.sources.tables import read_table, read_tables
 
+PAGE_FILTERS = {
+    "all": CohortFilter(),
+    "women_55_75": CohortFilter(sexes=["female"], ages=(55, 75)),
+    "angina_40_60": CohortFilter(pain_types=["typical_angina", "atypical_angina"], ages=(40, 60)),
+}
+
 
 def profile_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables behind the cohort's figures and summarize each measurement by class."""
@@ -66,3 +74,14 @@ def plain_language_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _measurement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.measurement_counts(read_table(spark, data_dir, "patient_records"))
+
+
+def filtered_cohort_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole cohort page for three sub-cohorts, and give every measurement's scatter against age."""
+    patients = read_table(spark, data_dir, "patient_records")
+    return publish_cohort_pages(patients, PAGE_FILTERS, scratch_folder(spark, "pages"))
+
+
+def glossary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the glossary with a study, and list each feature's code, label and meaning."""
+    return lookup.publish_glossary(trial_store(spark, data_dir), read_table(spark, data_dir, "feature_glossary"))

@@ -88,6 +88,11 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.imputation_audit(read_table(spark, data_dir, "patient_records"))
 
 
+def imputation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the filled-in values per site and field."""
+    return cleaning.imputation_counts(read_table(spark, data_dir, "patient_records"))
+
+
 def imputed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every filled-in value in a row of its own."""
     return cleaning.imputed_patients(read_table(spark, data_dir, "patient_records"))

@@ -4,4 +4,4 @@ SELECT model_type, patient_id, fold, predicted_class, predicted_probability, tru
        if(predicted_class = 1, 'disease', 'no disease') AS predicted_label,
        if(true_label = 1, 'disease', 'no disease') AS true_label_str,
        (predicted_class = true_label)::VARCHAR || if(predicted_class = 1, ' positive', ' negative') AS outcome
-FROM {{latest_predictions}} JOIN patient_records USING (patient_id)
+FROM {{current_predictions}} JOIN {{latest_runs}} USING (model_run_id) JOIN patient_records USING (patient_id)

@@ -25,6 +25,31 @@ def test_delivered_files_are_loaded_cleaned_and_trained_on(spark, tmp_path, caps
     assert "checks_written" in capsys.readouterr().out
 
 
+def test_a_finished_study_can_be_queried_and_analysed(spark, odd_dir, tmp_path, capsys, caplog):
+    def run(*arguments) -> str:
+        assert main([*arguments, "--store", str(tmp_path / "store")]) == 0
+        return capsys.readouterr().out
+
+    (tmp_path / "inbox" / "north").mkdir(parents=True)
+    for name in ("a.data", "_late.data"):
+        (tmp_path / "inbox" / "north" / name).write_text("\n".join(map(as_line, random_patients(40))))
+    options = ["--output", str(tmp_path / "out"), "--folds", "2", "--forest-depth", "0", "--boosting-depth", "2"]
+    run("study", "--files", str(tmp_path / "inbox"), *options)
+    assert "Skipping north/_late.data" in caplog.text
+    settings = dict(rows_of(Store(spark, tmp_path / "store").read("model_runs"), "model_type", "hyperparameters"))
+    assert '"max_depth":null' in settings["random_forest"] and '"max_depth":2' in settings["hist_gradient_boosting"]
+
+    for name, size in (("model_leaderboard", 6), ("key_insights", 1), ("evaluate_models", 6)):
+        run("query", name, "--save", str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).dropna().count() == size
+    assert "display_name" in run("glossary", "--data", odd_dir)
+    assert " yrs" in run("patient", "--model", "random_forest", "--id", "7")
+    assert "outcome" in run("patients", "--model", "random_forest", "--outcome", "true positive")
+    assert "is_outlier" in run("page", "--output", str(tmp_path / "page"), "--sex", "female")
+    assert main(["analyse", "--extracts", str(tmp_path / "out" / "dashboard"), "--output", str(tmp_path / "more")]) == 0
+    assert main(["query", "stream_importance", "--store", str(tmp_path / "store")]) == 1
+
+
 def test_a_query_can_be_saved(spark, odd_dir, tmp_path):
     assert main(["query", "class_distribution", "--data", odd_dir, "--save", str(tmp_path / "classes")]) == 0
     assert spark.read.parquet(str(tmp_path / "classes")).count() == 2
