@@ -47,7 +47,8 @@ def test_characters_from_all_of_unicode_and_very_long_words(tokenizer, library):
     generator = random.Random(0)
     characters = [chr(point) for point in range(0, sys.maxunicode, 37) if not 0xD800 <= point < 0xE000]
     long_words = ["a" * 30_001, "=" * 999, " " * 500, "".join(generator.choices("etaoinsh", k=50_000))]
-    assert_like_the_library(tokenizer, library, [*(f"a{character}'s 1{character} " for character in characters), *long_words])
+    framed = [f"a{character}'s 1{character} " for character in characters]
+    assert_like_the_library(tokenizer, library, framed + long_words)
 
 
 def test_compatibility_means_that_exact_merging_gives_the_pair_again(tokenizer):

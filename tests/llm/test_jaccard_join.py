@@ -31,7 +31,7 @@ def drifting_copies(count: int, seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize("size, threshold, cell_documents, broadcast_bytes", [(5, 0.8, 16, 0), (2, 0.6, 512, 10**6)])
-def test_families_of_near_copies_match_brute_force(spark, monkeypatch, size, threshold, cell_documents, broadcast_bytes):
+def test_near_copies_match_brute_force(spark, monkeypatch, size, threshold, cell_documents, broadcast_bytes):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
     texts = drifting_copies(130, 1) + [text for seed in range(2, 40) for text in drifting_copies(seed % 5 + 1, seed)]
     random.Random(0).shuffle(texts)
@@ -67,7 +67,8 @@ def test_pruning_drops_distant_pairs_and_keeps_those_on_the_threshold():
 
 def test_odd_rows_and_very_long_texts(spark):
     long, other = prose(120_000, 1), prose(40, 2)
-    texts = [None, None, "", " ", "Two words", "two\nwords", "two words", "two words", "two", long, f"{long} end", other]
+    short = ["Two words", "two\nwords", "two words", "two words", "two"]
+    texts = [None, None, "", " ", *short, long, f"{long} end", other]
     odd = with_clashing_columns(documents(spark, texts, [1, 2, 3, 4, 5, 6, 6, None, 7, 8, 9, 10]), "class_id")
     rows = similarity_classes(odd.unionByName(odd.where("doc_id = 9"))).collect()
     alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, 4, None, 7, 10)]
