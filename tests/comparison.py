@@ -21,11 +21,12 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return connection.sql(sql).arrow().read_all()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
-    """Same column names, types and rows, in any row order. Doubles may differ by rounding noise."""
-    expected = run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame, sql: str, data_dir, key: list[str] | None = None) -> None:
+    """Same column names, types and rows, in any row order, and no key twice. Doubles may differ by rounding noise."""
+    rows, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert not key or len(set(_sorted_rows(rows.select(key)))) == len(rows)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    found_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
+    found_rows, expected_rows = _sorted_rows(rows), _sorted_rows(expected)
     assert len(found_rows) == len(expected_rows)
     for found, wanted in zip(found_rows, expected_rows):
         assert all(map(_is_close, found, wanted)), f"{found} is not {wanted}"

@@ -6,11 +6,12 @@ from riskloom.operators import skew
 from riskloom.queries import intake
 from riskloom.queries.catalog import all_queries, equivalent_sql
 from tests.comparison import assert_matches_sql
+from tests.result_keys import RESULT_KEYS
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if equivalent_sql(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), equivalent_sql(name), data_dir)
+    assert_matches_sql(all_queries()[name](spark, data_dir), equivalent_sql(name), data_dir, RESULT_KEYS.get(name))
 
 
 @pytest.mark.parametrize("name", ["duplicate_record_groups", "attributions_extract"])
