@@ -21,7 +21,7 @@ from riskloom.llm.words import ranges
 from riskloom.operators.numbering import number_rows
 
 BLOCK_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 1024
+STRIP_QUERIES = 1024
 STRIP_VECTORS = 1024
 SURVIVORS_PER_STEP = 4096
 MAX_DIMENSIONS = 4096
@@ -72,7 +72,9 @@ def top_inner_products(
     block_rows = max(block_components // dimensions, k + 1)
     numbered = number_rows(vectors, [F.desc("length"), "vec_id"], "number")
     blocks = numbered.withColumn("block", F.expr(f"(number - 1) div {block_rows}")).drop("number")
-    batches = max(1, math.ceil(query_count / BLOCK_QUERIES))
+    # Every batch of queries gets a copy of each block. So once all cores have a batch, batches grow to a block's size.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    batches = max(1, min(cores, math.ceil(query_count / STRIP_QUERIES)), math.ceil(query_count / block_rows))
     queries = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)))
 
     def search_tiles(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -141,11 +143,13 @@ class _Search:
 
     def tile(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([("length", "descending"), ("vec_id", "ascending")])
-        queries, vectors = (_matrix(side["vector"], len(self.rotation)) for side in (asking, offered))
-        query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-        query_lengths, lengths = asking["length"].to_numpy(), offered["length"].to_numpy()
-        query_bounds, bounds = self._bounding(queries), self._bounding(vectors)
-        floors = asking["floor"].to_numpy()
+        block = self._prepared(offered)
+        firsts = range(0, len(asking), STRIP_QUERIES)
+        return pa.concat_tables(self._scan(asking.slice(first, STRIP_QUERIES), block) for first in firsts)
+
+    def _scan(self, asking: pa.Table, block: tuple[np.ndarray, ...]) -> pa.Table:
+        query_ids, queries, query_lengths, query_bounds = self._prepared(asking)
+        (ids, vectors, lengths, bounds), floors = block, asking["floor"].to_numpy()
         best_scores, best_ids = np.full((len(queries), self.k), NO_SCORE), np.zeros((len(queries), self.k), np.int64)
 
         start = 0
@@ -171,10 +175,12 @@ class _Search:
         found = np.nonzero(best_scores > NO_SCORE)
         return pa.table({"query_id": query_ids[found[0]], "vec_id": best_ids[found], "score": best_scores[found]})
 
-    def _bounding(self, vectors: np.ndarray) -> np.ndarray:
-        """The leading rotated components and the length of the rest. The product of two such rows is an upper bound."""
+    def _prepared(self, rows: pa.Table) -> tuple[np.ndarray, ...]:
+        """Ids, vectors, lengths, and rows whose products are upper bounds: leading components and the rest's length."""
+        vectors = _matrix(rows["vector"], len(self.rotation))
         rotated = vectors.astype(float) @ self.rotation
-        return np.column_stack([rotated[:, : self.leading], np.linalg.norm(rotated[:, self.leading :], axis=1)])
+        bounds = np.column_stack([rotated[:, : self.leading], np.linalg.norm(rotated[:, self.leading :], axis=1)])
+        return rows["vec_id"].to_numpy(), vectors, rows["length"].to_numpy(), bounds
 
     def _merge(self, best_scores, best_ids, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         changed = np.unique(rows)

@@ -22,7 +22,7 @@ def top_by_brute_force(matrix: np.ndarray, queries: range, k: int) -> list[tuple
 
 @pytest.mark.parametrize("shape", ["skewed lengths", "many ties", "huge values"])
 def test_blocks_and_pruning_lose_nothing(spark, monkeypatch, shape):
-    monkeypatch.setattr(inner_product_search, "BLOCK_QUERIES", 25)
+    monkeypatch.setattr(inner_product_search, "STRIP_QUERIES", 6)
     generator = np.random.default_rng(1)
     matrix = {
         "skewed lengths": generator.normal(size=(600, 8)) * np.geomspace(40, 1, 8) * generator.lognormal(size=(600, 1)),
