@@ -125,7 +125,9 @@ def _repeats(texts: DataFrame, occurrences, groups: int, records_per_group: int,
         positions = list_array(np.append(starts, len(places["position"])), places["position"])
         return pa.table({"doc_id": places["doc_id"][starts], "positions": positions})
 
-    compared = by_key.deliver(texts.mapInArrow(send, PARCELS)).groupBy("address").applyInArrow(compare, PARCELS)
+    # What a task sends where depends on the order of its rows, so a repeated task has to see the same order.
+    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS)
+    compared = by_key.deliver(sent).groupBy("address").applyInArrow(compare, PARCELS)
     returned = by_document.deliver(compared).groupBy("address")
     return stored(returned.applyInArrow(collect, "doc_id bigint, positions array<int>"))
 
