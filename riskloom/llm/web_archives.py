@@ -14,7 +14,7 @@ import posixpath
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -34,7 +34,7 @@ from riskloom.sources.files import Folder
 PACKAGE_BYTES = 256 * 1024 * 1024
 RANGE_BYTES = 4 * 1024 * 1024
 RECORD_OVERHEAD_BYTES = 1024
-RECORDS_PER_BATCH = 256
+ROWS_PER_BATCH = 4096
 WARC_NAME = "data.warc.gz"
 INDEX = "package string, member string, url string, offset bigint, length bigint"
 RECORDS = (
@@ -97,11 +97,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     short, lacks an index or compresses its WARC files as ZIP members raises an error.
     """
 
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for package in batch["path"].to_pylist():
-                with _ranges_of(package) as (read, size):
-                    yield from ((package, *entry) for entry in _index_entries(read, size))
+    def entries(path: str) -> Iterator[tuple]:
+        with _ranges_of(path) as (read, size):
+            yield from ((path, *entry) for entry in _index_entries(read, size))
 
     limit_python_batches(spark)
     packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder).select("path")
@@ -115,27 +113,26 @@ def read_records(index: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     damaged record raises an error. ``page_id`` and ``refers_to`` are null in the packages of other writers.
     """
 
-    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for package, spans in zip(batch["package"].to_pylist(), batch["spans"]):
-                with _ranges_of(package) as (read, _):
-                    yield from map(parse_record, _fetch(read, spans.as_py()))
+    def records(package: str, spans: list[dict]) -> Iterator[tuple]:
+        with _ranges_of(package) as (read, _):
+            yield from map(parse_record, _fetch(read, spans))
 
     spans = F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("spans")
     stretch = F.floor(F.col("offset") / range_bytes).alias("stretch")
-    stretches = stored(index.groupBy("package", stretch).agg(spans))
+    stretches = stored(index.groupBy("package", stretch).agg(spans).drop("stretch"))
     # A row here stands for megabytes of work, so its own size must not decide the number of tasks.
     tasks = max(index.sparkSession.sparkContext.defaultParallelism, stretches.count() * range_bytes // PACKAGE_BYTES)
     return _map_rows(stretches.repartition(tasks), records, RECORDS)
 
 
-def _map_rows(frame: DataFrame, produce, ddl: str) -> DataFrame:
+def _map_rows(frame: DataFrame, produce: Callable[..., Iterator[tuple]], ddl: str) -> DataFrame:
+    """The rows that ``produce`` yields for the columns of each input row. No batch spans two input rows."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def batched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = produce(batches)
-        while some := list(itertools.islice(rows, RECORDS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+        for rows in (produce(**row) for batch in batches for row in batch.to_pylist()):
+            while some := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
     return frame.mapInArrow(batched, ddl)
 
