@@ -14,16 +14,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Shingles, band_keys, matches_needed, promising_pairs
 from riskloom.llm.staging import broadcast_if_small, limit_python_batches, stored, with_findings
 from riskloom.llm.words import list_array, sliced
+from riskloom.operators.numbering import number_rows
 
 CELL_DOCUMENTS = 512
 SHINGLES_PER_DOCUMENT = 1024
+CELLS_PER_LIST = 1024
 BAND_HIT_RATE = 0.25
 MAX_BAND_ROWS = 16
 SKETCHES = "doc_id bigint, digest bigint, check bigint, shingles bigint, bands array<bigint>"
@@ -128,7 +130,7 @@ def _linked_documents(
 
 
 def _tile_visits(sketches: DataFrame, cell_documents: int) -> DataFrame:
-    """A row per document and tile in which it has a candidate. A tile is named by ``low_cell`` and ``high_cell``."""
+    """A row per document and tile that may hold its candidates. A tile is named by ``low_cell`` and ``high_cell``."""
     entries = sketches.select("doc_id", F.explode("bands").alias("band"))
     sizes = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     buckets = stored(sizes.where("n > 1").drop("n"))
@@ -136,10 +138,16 @@ def _tile_visits(sketches: DataFrame, cell_documents: int) -> DataFrame:
     cells = _cells(members, sketches.select("doc_id", "digest", "shingles", "copies"), cell_documents)
 
     placed = members.join(broadcast_if_small(cells.select("doc_id", "cell"), F.lit(48)), "doc_id")
-    reach = stored(placed.groupBy("band", F.col("cell").alias("other")).count())
-    meetings = placed.join(reach, "band").where("other != cell OR count > 1")
+    # A bucket's cells travel as bounded lists, and a document's lists are merged before they become rows.
+    section = F.floor(F.col("cell") / CELLS_PER_LIST).alias("section")
+    reach = stored(placed.groupBy("band", section).agg(F.sort_array(F.collect_set("cell")).alias("others")))
+    meetings = (
+        placed.join(reach, "band")
+        .groupBy("doc_id", "cell", "section")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
+    )
     tile = [F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell")]
-    return stored(meetings.select("doc_id", *tile).distinct().join(cells, "doc_id"))
+    return stored(meetings.select("doc_id", *tile).join(cells, "doc_id"))
 
 
 def _cells(members: DataFrame, sketches: DataFrame, cell_documents: int) -> DataFrame:
@@ -150,13 +158,10 @@ def _cells(members: DataFrame, sketches: DataFrame, cell_documents: int) -> Data
     """
     homes = stored(members.groupBy("doc_id").agg(F.min("leader").alias("home")))
     regions = homes.select(F.col("doc_id").alias("home"), F.col("home").alias("region"))
-    order = ["region", "home", "doc_id"]
-    candidates = stored(homes.join(regions, "home").join(sketches, "doc_id"))
-    ranged = stored(candidates.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    room = F.greatest(F.col("shingles") / SHINGLES_PER_DOCUMENT, F.lit(1))
-    filled = F.sum(room).over(Window.partitionBy("part").orderBy(*order)) - room
-    cell = F.shiftleft(F.col("part").cast("bigint"), 32) + F.floor(filled / cell_documents)
-    return stored(ranged.select("doc_id", "digest", "copies", cell.alias("cell")))
+    seat = F.explode(F.sequence(F.lit(1), F.ceil(F.col("shingles") / SHINGLES_PER_DOCUMENT)))
+    seats = stored(homes.join(regions, "home").join(sketches, "doc_id").withColumn("seat", seat))
+    seated = number_rows(seats, ["region", "home", "doc_id", "seat"], "number").where("seat = 1")
+    return seated.selectExpr("doc_id", "digest", "copies", f"(number - 1) div {cell_documents:d} AS cell")
 
 
 def _representing_rows(tile: pa.Table, shingle_words: int) -> pa.Table:
