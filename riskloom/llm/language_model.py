@@ -1,15 +1,12 @@
-"""Scoring documents with a hierarchical Pitman-Yor language model (Teh, 2006) that is fitted on the whole corpus.
+"""Scoring documents with a hierarchical Pitman-Yor language model that is fitted on the whole corpus.
 
-Each word is the context of a Chinese restaurant whose customers are the tokens after it. All restaurants share one
-parent, in which each of their tables is a customer, and the parent's tables draw from a uniform vocabulary. Nothing
-is pruned: every word and word pair of the training rows is in the model, which stays spread over the cluster.
-
-A Gibbs sweep draws a gamma variable per restaurant and the parent's distribution over words. Given those, the dishes
-are independent, so all are reseated in parallel, each by the one block of tokens that owns its word pair. The tables
-are then summed by word, and the parent is reseated. No task ever holds a whole restaurant, however common its word.
+The corpus is stored once as blocks of tokens, its word pairs are counted, and ``franchise`` samples their seating.
+Each block then looks up its own words and pairs and scores its texts. Nothing is pruned: every word and word pair of
+the training rows is in the model, which stays spread over the cluster.
 """
 
-from dataclasses import dataclass
+import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,57 +14,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.franchise import (
+    DISHES,
+    MENUS,
+    SEATING,
+    WORDS,
+    Parent,
+    PitmanYorSettings,
+    Sampler,
+    pair_keys,
+    sample_seatings,
+)
 from riskloom.llm.parcels import Columns, compress, taken
-from riskloom.llm.seating import TableCounts, gammas
-from riskloom.llm.staging import stored
+from riskloom.llm.staging import drops_its_steps, stored
 from riskloom.llm.token_blocks import Block, KeyedSums, distinct, parts_of, per_block, token_blocks
-from riskloom.llm.words import mix, offsets_of
+from riskloom.llm.words import offsets_of
 
 BLOCK_TOKENS = 750_000
+BLOCKS_PER_MENU = 12
 ADDED_COUNT = 0.1
-DISHES = np.dtype([("context", "<u4"), ("word", "<u4"), ("count", "<i8")])
-WORD_FACTS = np.dtype([("count", "<i8"), ("lone_tables", "<i8"), ("lone_customers", "<i8")])
 SCORES = (
     "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, perplexity double"
 )
-RESTAURANT_DRAW, DISH_DRAW, PARENT_DRAW, PARENT_DISH_DRAW, WORD_SHARE_DRAW = range(5)
-
-
-@dataclass(frozen=True)
-class PitmanYorSettings:
-    """Discount and strength of the context restaurants and of their parent, and how long the sampler runs."""
-
-    discount: float = 0.8
-    strength: float = 10.0
-    parent_discount: float = 0.7
-    parent_strength: float = 10.0
-    burn_in: int = 3
-    samples: int = 3
-    seed: int = 42
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
-            raise ValueError("Discounts must lie between 0 and 1.")
-        if min(self.strength, self.parent_strength, self.samples) <= 0 or self.burn_in < 0:
-            raise ValueError("Strengths and the number of samples must be positive, and the burn-in not negative.")
-
-    def seeds(self, keys: np.ndarray, sweep: int, draw: int) -> np.ndarray:
-        """Independent seeds for one kind of draw in one sweep."""
-        return keys ^ mix(mix(np.array([self.seed]).view(np.uint64)) + np.uint64(8 * sweep + draw))
 
 
-class Parent(NamedTuple):
-    """The parent restaurant's totals after a sweep. ``shares`` sums the unnormalized shares drawn for its words."""
+class _Sums(NamedTuple):
+    """What a block learns from the corpus: the counts of its pairs, their tables, and the seating of its words."""
 
-    sweep: int
-    tokens: float = 0
-    vocabulary: float = 0
-    customers: float = 0
-    tables: float = 0
-    shares: float = 0
+    pairs: KeyedSums
+    tables: KeyedSums
+    words: KeyedSums
 
 
+@drops_its_steps
 def score_documents(
     documents: DataFrame,
     training: Column,
@@ -87,48 +67,39 @@ def score_documents(
     """
     chosen = F.coalesce(training, F.lit(False)).alias("training")
     blocks = token_blocks(documents.select(F.col("doc_id").cast("bigint"), chosen, "text"), block_tokens)
-    block_count = max(1, blocks.count())
-    pair_sums = KeyedSums(["count"], block_count)
-    word_sums = KeyedSums(["count", "tables", "customers"], block_count, derived=["parent_tables"])
-    sampler = _Sampler(settings, pair_sums, word_sums)
+    count = max(1, blocks.count())
+    sweeps = [Parent(settings.burn_in + sample + 1) for sample in range(settings.samples)]
+    seatings = [f"{sweep.name}_{name}" for sweep in sweeps for name in SEATING]
+    sums = _Sums(
+        KeyedSums(["count"], count, count, elect=True),
+        KeyedSums(["tables"], math.ceil(count / 2), count),
+        KeyedSums(["count", *seatings], math.ceil(count / 4), count),
+    )
 
     corpus = parts_of(blocks, "documents", "tokens", "words")
-    corpus["pairs"], _ = pair_sums.compute(sampler.count_pairs, corpus)
-    menus = stored(per_block(sampler.list_dishes, "address bigint, dishes binary, facts binary", corpus))
-    seating = parts_of(menus, "dishes", "facts") | parts_of(blocks, "words")
+    corpus["pairs"], totals = sums.pairs.answer(sums.pairs.requests(_count_pairs, corpus), _count_dishes)
+    dishes = sum(row.total for row in totals.collect())
+    sampler = Sampler(settings, math.ceil(max(count / BLOCKS_PER_MENU, dishes / block_tokens)))
+    handed_in = per_block(partial(_hand_in, sums, sampler.menus), MENUS, corpus)
+    sampled, pair_tables, word_states = sample_seatings(sampler, handed_in, sums.tables, sums.words)
+    corpus["tables"] = _look_up_tables(sums, corpus, pair_tables)
+    asked = sums.words.requests(lambda block: block.read("words"), parts_of(blocks, "words"))
+    corpus["seatings"], _ = sums.words.answer(asked.union(word_states))
+    return per_block(partial(_score, settings, sums, sampled), SCORES, corpus)
 
-    parents, states = [], {}
-    for sweep in range(settings.burn_in + settings.samples + 1):
-        step = _Sweep(sampler, sweep, parents[-1] if parents else None)
-        inputs = seating | _states_of(parents[-1:], states)
-        states[sweep], totals = word_sums.compute(step.seat_restaurants, inputs, step.seat_parent)
-        parents.append(Parent(sweep, *(row.total for row in sorted(totals.collect()))))
 
-    # A sweep's tables are not stored. They are drawn again, with the same seeds, from the state before the sweep.
-    sampled, before = parents[-settings.samples :], parents[-settings.samples - 1 : -1]
-    inputs = corpus | parts_of(menus, "dishes") | _states_of(before, states)
-    tables, _ = pair_sums.compute(lambda block: sampler.count_tables(block, before), inputs)
-    inputs = corpus | {"tables": tables} | _states_of(sampled, states)
-    return per_block(lambda block: sampler.score(block, sampled), SCORES, inputs)
-
-
-def _state_name(parent: Parent) -> str:
-    return f"state {parent.sweep}"
-
-
-def _states_of(parents: list[Parent], states: dict[int, DataFrame]) -> dict[str, DataFrame]:
-    return {_state_name(parent): states[parent.sweep] for parent in parents}
-
-
-def _pair_keys(keys: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(keys)[contexts] + keys[words])
+@drops_its_steps
+def _look_up_tables(sums: _Sums, corpus: dict[str, DataFrame], pair_tables: DataFrame) -> DataFrame:
+    """These requests are large. They are stored first, so that their shuffle and the blocks' are not held together."""
+    asked = stored(sums.tables.requests(partial(_repeated_pairs, sums), corpus))
+    return sums.tables.answer(asked.union(pair_tables))[0]
 
 
 def _pairs(block: Block) -> tuple[Columns, np.ndarray]:
     """A block's distinct pairs in the order of their keys, and each token's pair. An end also starts the next text."""
     words = block.read("tokens")["word"]
     contexts = np.roll(words, 1)
-    keys = _pair_keys(block.read("words")["key"], contexts, words)
+    keys = pair_keys(block.read("words")["key"], contexts, words)
     places, numbers = distinct(keys)
     return taken({"key": keys, "context": contexts, "word": words}, places), numbers
 
@@ -138,128 +109,63 @@ def _training_tokens(block: Block) -> np.ndarray:
     return np.repeat(documents["training"], documents["length"])
 
 
-@dataclass(frozen=True)
-class _Sampler:
-    """The work on one block at each step of fitting and scoring."""
-
-    settings: PitmanYorSettings
-    pair_sums: KeyedSums
-    word_sums: KeyedSums
-
-    def count_pairs(self, block: Block) -> Columns:
-        pairs, numbers = _pairs(block)
-        counts = np.bincount(numbers[_training_tokens(block)], minlength=len(pairs["key"]))
-        return {"key": pairs["key"], "count": counts}
-
-    def list_dishes(self, block: Block) -> pa.Table:
-        """The block's own pairs with several customers. A lone customer has one table, which is counted here."""
-        (pairs, numbers), totals = _pairs(block), self.pair_sums.read(block, "pairs")
-        size = len(block.read("words")["key"])
-        lone = taken(pairs, totals["owned"] & (totals["count"] == 1))
-        facts = {
-            "count": np.bincount(pairs["word"][numbers[_training_tokens(block)]], minlength=size),
-            "lone_tables": np.bincount(lone["context"], minlength=size),
-            "lone_customers": np.bincount(lone["word"], minlength=size),
-        }
-        dishes = compress(DISHES, taken(pairs | totals, totals["owned"] & (totals["count"] > 1)))
-        return pa.table({"address": [block.address], "dishes": [dishes], "facts": [compress(WORD_FACTS, facts)]})
-
-    def draw_tables(self, block: Block, before: Parent) -> np.ndarray:
-        """Reseat the block's dishes, given the state after the sweep before."""
-        settings, sweep = self.settings, before.sweep + 1
-        dishes, keys = block.read("dishes", DISHES), block.read("words")["key"]
-        state = self.word_sums.read(block, _state_name(before)) | {"key": keys}
-        shapes = settings.strength / settings.discount + state["tables"]
-        appetites = settings.discount * gammas(shapes, settings.seeds(keys, sweep, RESTAURANT_DRAW))
-        # The share of the parent that none of its tables holds is taken at its mean, which is uniform.
-        spare = settings.parent_strength + settings.parent_discount * before.tables
-        shares = (self.word_shares(state, before.sweep) + spare / (before.vocabulary + 1)) / (before.shares + spare)
-        log_weights = np.log(appetites)[dishes["context"]] + np.log(shares)[dishes["word"]]
-        seeds = settings.seeds(_pair_keys(keys, dishes["context"], dishes["word"]), sweep, DISH_DRAW)
-        return TableCounts(settings.discount).draw(dishes["count"], log_weights, seeds)
-
-    def word_shares(self, state: Columns, sweep: int) -> np.ndarray:
-        """The gamma variables behind the parent's Dirichlet-distributed shares of the words; 0 for unseen ones."""
-        shapes = state["customers"] - self.settings.parent_discount * state["parent_tables"]
-        seen, shares = shapes > 0, np.zeros(len(shapes))
-        shares[seen] = gammas(shapes[seen], self.settings.seeds(state["key"][seen], sweep, WORD_SHARE_DRAW))
-        return shares
-
-    def count_tables(self, block: Block, before: list[Parent]) -> Columns:
-        """List the block's pairs with several customers, its own with their tables summed over the samples."""
-        totals = self.pair_sums.read(block, "pairs")
-        repeated = totals["count"] > 1
-        tables = np.zeros(np.count_nonzero(repeated), np.int64)
-        tables[totals["owned"][repeated]] = sum(self.draw_tables(block, parent) for parent in before)
-        return {"key": _pairs(block)[0]["key"][repeated], "count": tables}
-
-    def score(self, block: Block, sampled: list[Parent]) -> pa.Table:
-        settings, documents = self.settings, block.read("documents")
-        (pairs, numbers), customers = _pairs(block), self.pair_sums.read(block, "pairs")["count"]
-        tables = np.minimum(customers, 1.0)
-        tables[customers > 1] = self.pair_sums.read(block, "tables")["count"] / len(sampled)
-        mass = customers - settings.discount * tables
-        for parent in sampled:
-            state = self.word_sums.read(block, _state_name(parent))
-            spare = (settings.parent_strength + settings.parent_discount * parent.tables) / (parent.vocabulary + 1)
-            seated = state["customers"] - settings.parent_discount * state["parent_tables"]
-            from_parent = (seated + spare) / (settings.parent_strength + parent.customers)
-            new_table = settings.strength + settings.discount * state["tables"]
-            mass += new_table[pairs["context"]] * from_parent[pairs["word"]] / len(sampled)
-
-        def per_document(per_pair: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(per_pair[numbers], offsets_of(documents["length"])[:-1])
-
-        # Every token is the context of one other, so a restaurant has as many customers as its word has tokens.
-        counts = state["count"]
-        scores = per_document(np.log10(mass / (settings.strength + counts[pairs["context"]])))
-        base = np.log10((counts + ADDED_COUNT) / (parent.tokens + ADDED_COUNT * (parent.vocabulary + 1)))
-        return pa.table(
-            {
-                "doc_id": pa.array(documents["doc_id"], mask=~documents["has_id"]),
-                "training": documents["training"],
-                "n_tokens": documents["length"],
-                "n_known": per_document(np.minimum(counts, 1)[pairs["word"]]),
-                "train_tokens": np.full(len(scores), int(parent.tokens)),
-                "base_score": per_document(base[pairs["word"]]),
-                "score": scores,
-                "perplexity": 10 ** (-scores / documents["length"]),
-            }
-        )
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """The two halves of one Gibbs sweep. Sweep 0 has no state before it and sets up a typical seating."""
-
-    sampler: _Sampler
-    number: int
-    before: Parent | None
-
-    def seat_restaurants(self, block: Block) -> Columns:
-        dishes, facts = block.read("dishes", DISHES), block.read("facts", WORD_FACTS)
-        if self.before is None:
-            tables = np.floor(dishes["count"] ** self.sampler.settings.discount)
-        else:
-            tables = self.sampler.draw_tables(block, self.before)
-        size = len(facts["count"])
-        return {
-            "key": block.read("words")["key"],
-            "count": facts["count"],
-            "tables": facts["lone_tables"] + np.bincount(dishes["context"], tables, size).astype(np.int64),
-            "customers": facts["lone_customers"] + np.bincount(dishes["word"], tables, size).astype(np.int64),
+def _count_pairs(block: Block) -> Columns:
+    pairs, numbers = _pairs(block)
+    return {"key": pairs["key"], "count": np.bincount(numbers[_training_tokens(block)], minlength=len(pairs["key"]))}
+
+
+def _count_dishes(pairs: Columns) -> tuple[Columns, list[float]]:
+    return {}, [np.count_nonzero(pairs["count"] > 1)]
+
+
+def _hand_in(sums: _Sums, menus: int, block: Block) -> pa.Table:
+    """A block's word counts and the pairs that it owns, for its menu."""
+    (pairs, numbers), totals, keys = _pairs(block), sums.pairs.read(block, "pairs"), block.read("words")["key"]
+    lone = taken(pairs, np.flatnonzero(totals["owned"] & (totals["count"] == 1)))
+    words = {
+        "key": keys,
+        "count": np.bincount(pairs["word"][numbers[_training_tokens(block)]], minlength=len(keys)),
+        "lone_tables": np.bincount(lone["context"], minlength=len(keys)),
+        "lone_customers": np.bincount(lone["word"], minlength=len(keys)),
+    }
+    dishes = compress(DISHES, taken(pairs | totals, np.flatnonzero(totals["owned"] & (totals["count"] > 1))))
+    return pa.table({"address": [block.address % menus], "dishes": [dishes], "words": [compress(WORDS, words)]})
+
+
+def _repeated_pairs(sums: _Sums, block: Block) -> Columns:
+    return {"key": _pairs(block)[0]["key"].compress(sums.pairs.read(block, "pairs")["count"] > 1)}
+
+
+def _score(settings: PitmanYorSettings, sums: _Sums, sampled: list[Parent], block: Block) -> pa.Table:
+    documents, words = block.read("documents"), sums.words.read(block, "seatings")
+    (pairs, numbers), customers = _pairs(block), sums.pairs.read(block, "pairs")["count"]
+    mean_tables = np.minimum(customers, 1.0)
+    mean_tables[customers > 1] = sums.tables.read(block, "tables")["tables"] / len(sampled)
+    mass = customers - settings.discount * mean_tables
+    for parent in sampled:
+        tables, parent_customers, parent_tables = (words[f"{parent.name}_{name}"] for name in SEATING)
+        spare = (settings.parent_strength + settings.parent_discount * parent.tables) / (parent.vocabulary + 1)
+        seated = parent_customers - settings.parent_discount * parent_tables
+        from_parent = (seated + spare) / (settings.parent_strength + parent.customers)
+        new_table = (settings.strength + settings.discount * tables) / len(sampled)
+        mass += new_table[pairs["context"]] * from_parent[pairs["word"]]
+
+    def per_document(per_pair: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_pair[numbers], offsets_of(documents["length"])[:-1])
+
+    # Every token is the context of one other, so a restaurant has as many customers as its word has tokens.
+    counts, tokens, vocabulary = words["count"], sampled[0].tokens, sampled[0].vocabulary
+    scores = per_document(np.log10(mass / (settings.strength + counts)[pairs["context"]]))
+    base = np.log10((counts + ADDED_COUNT) / (tokens + ADDED_COUNT * (vocabulary + 1)))
+    return pa.table(
+        {
+            "doc_id": pa.array(documents["doc_id"], mask=~documents["has_id"]),
+            "training": documents["training"],
+            "n_tokens": documents["length"],
+            "n_known": per_document(np.minimum(counts, 1)[pairs["word"]]),
+            "train_tokens": np.full(len(scores), int(tokens)),
+            "base_score": per_document(base[pairs["word"]]),
+            "score": scores,
+            "perplexity": 10 ** (-scores / documents["length"]),
         }
-
-    def seat_parent(self, words: Columns) -> tuple[Columns, list[float]]:
-        settings, before = self.sampler.settings, self.before
-        tables, shared = np.minimum(words["customers"], 1), words["customers"] > 1
-        if before is not None:
-            shape = np.array([settings.parent_strength / settings.parent_discount + before.tables])
-            appetite = gammas(shape, settings.seeds(np.zeros(1, np.uint64), self.number, PARENT_DRAW))
-            log_weight = np.log(settings.parent_discount * appetite / (before.vocabulary + 1))
-            seeds = settings.seeds(words["key"][shared], self.number, PARENT_DISH_DRAW)
-            log_weights = np.repeat(log_weight, len(seeds))
-            tables[shared] = TableCounts(settings.parent_discount).draw(words["customers"][shared], log_weights, seeds)
-        shares = self.sampler.word_shares(words | {"parent_tables": tables}, self.number)
-        summed = (words["count"], words["count"] > 0, words["customers"], tables, shares)
-        return {"parent_tables": tables}, [values.sum() for values in summed]
+    )

@@ -5,7 +5,9 @@ receiving task unpacks them into NumPy columns again. Callers choose the number
 so that each receives a bounded number of records.
 """
 
+import itertools
 import math
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -47,25 +49,44 @@ def taken(columns: Columns, rows: np.ndarray | slice) -> Columns:
 
 
 def compress(layout: np.dtype, columns: Columns) -> bytes:
-    """Store records byte by byte: all first bytes, then all second ones. Small and sorted numbers then take little."""
-    records = np.empty(len(columns[layout.names[0]]), layout)
-    for name in layout.names:
-        records[name] = columns[name]
-    planes = records.view(np.uint8).reshape(-1, layout.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    """Pack integer columns tightly.
+
+    A sorted column is stored as its steps and any other as its distances from the least value, in as few bytes as
+    they need. All first bytes are compressed together, then all second ones, and so on.
+    """
+    size, planes = len(columns[layout.names[0]]), []
+    header = [size]
+    for name in layout.names if size else ():
+        values = columns[name].astype(np.int64)
+        is_sorted = (values[1:] >= values[:-1]).all()
+        base = values[0] if is_sorted else values.min()
+        if is_sorted:
+            values[1:], values[0] = values[1:] - values[:-1], 0
+        else:
+            values -= base
+        width = (int(values.view(np.uint64).max()).bit_length() + 7) // 8
+        header += [base, width, is_sorted]
+        planes += [values.view(np.uint8)[byte::8] for byte in range(width)]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(8 * len(header) + size * len(planes))
+    parts = [np.array(header, np.int64), *planes]
+    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
     return b"".join([*blocks, stream.flush()])
 
 
 def decompress(layout: np.dtype, payloads: Iterable[bytes]) -> Columns:
     """The records of any number of results of ``compress``."""
-    expand = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(expand(payload), np.uint8).reshape(layout.itemsize, -1) for payload in payloads]
-    joined = np.concatenate([np.empty((layout.itemsize, 0), np.uint8), *planes], axis=1)
-    return {
-        name: np.ascontiguousarray(joined[offset : offset + kind.itemsize].T).reshape(-1).view(kind)
-        for name, (kind, offset) in layout.fields.items()
-    }
+    contents = list(map(zstandard.ZstdDecompressor().decompress, payloads))
+    sizes = [int.from_bytes(content[:8], "little") for content in contents]
+    columns = {name: np.empty(sum(sizes), layout[name]) for name in layout.names}
+    for content, size, end in zip(contents, sizes, itertools.accumulate(sizes)):
+        at = 8 + 24 * len(layout)
+        for name, (base, width, is_sorted) in zip(layout.names, struct.iter_unpack("<3q", content[8:at])):
+            values = np.zeros(size if width else 1, np.int64)
+            for byte in range(width):
+                values.view(np.uint8)[byte::8] = np.frombuffer(content, np.uint8, size, at)
+                at += size
+            columns[name][end - size : end] = (values.cumsum() if is_sorted else values) + base
+    return columns
 
 
 @dataclass(frozen=True)
@@ -108,7 +129,8 @@ class Route:
         order = np.argsort(stops, kind="stable")
         starts = np.flatnonzero(group_heads(stops[order]))
         layout = self._layout()
-        payloads = [compress(layout, taken(columns, rows)) for rows in np.split(order, starts)[1:]]
+        sent = {name: columns[name] for name in layout.names}
+        payloads = [compress(layout, taken(sent, rows)) for rows in np.split(order, starts)[1:]]
         addresses = pa.array(stops[order[starts]], pa.int64())
         return pa.table({"address": addresses, "payload": pa.array(payloads, pa.binary())})
 

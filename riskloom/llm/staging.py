@@ -1,6 +1,8 @@
 """How the steps of an operator hand rows to each other and to Python."""
 
 from collections.abc import Callable, Mapping
+from functools import wraps
+from threading import get_ident
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
 
+# Per thread and running function that ``drops_its_steps``, the folders that ``stored`` has made within it.
+_OWN_STEPS: dict[int, list[list[str]]] = {}
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as Parquet in the shared folder, where it outlives any executor.
@@ -26,9 +31,38 @@ def stored(frame: DataFrame) -> DataFrame:
         frame.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    _note_step(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def drops_its_steps(function: Callable) -> Callable:
+    """When the function returns, remove the folders that it ``stored`` in that call, unless its result reads them.
+
+    The result may be a frame, or a tuple that holds some.
+    """
+
+    @wraps(function)
+    def tidy(*arguments, **options):
+        calls = _OWN_STEPS.setdefault(get_ident(), [])
+        calls.append([])
+        try:
+            result = function(*arguments, **options)
+        finally:
+            made = calls.pop()
+        frames = [part for part in (result if isinstance(result, tuple) else [result]) if isinstance(part, DataFrame)]
+        still_read = {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
+        for path in made:
+            if path.split("/")[-1] in still_read:
+                _note_step(path)
+            else:
+                spark = SparkSession.active()
+                folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return tidy
+
+
 def broadcast_if_small(frame: DataFrame, row_bytes: Column) -> DataFrame:
     """Mark a stored frame for broadcast if the sizes of its rows add up to little. Otherwise joins shuffle it."""
     total = frame.agg(F.sum(row_bytes)).first()[0] or 0
@@ -64,6 +98,11 @@ def with_findings(
     return _unpacked(packed, documents.columns, {name: F.col("added")[name] for name in names})
 
 
+def _note_step(path: str) -> None:
+    if calls := _OWN_STEPS.get(get_ident()):
+        calls[-1].append(path)
+
+
 def _unpacked(packed: DataFrame, columns: list[str], added: Mapping[str, Column]) -> DataFrame:
     kept = {name: F.col("row")[name] for name in columns if name in added or name.lower() not in added}
     return packed.select([value.alias(name) for name, value in {**kept, **added}.items()])

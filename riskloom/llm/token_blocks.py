@@ -16,9 +16,10 @@ from riskloom.llm.staging import limit_python_batches, stored
 from riskloom.llm.words import Words, group_heads, mix, sliced
 
 END_KEY = np.uint64(0)
+NOBODY = np.iinfo(np.int64).min
 LAYOUTS = {
     "documents": np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("training", "?"), ("length", "<i8")]),
-    "tokens": np.dtype([("word", "<u4")]),
+    "tokens": np.dtype([("word", "<i8")]),
     "words": np.dtype([("key", "<u8")]),
 }
 
@@ -26,9 +27,9 @@ LAYOUTS = {
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, in the order of the keys, and each key's number among them."""
     order = np.argsort(keys)
-    heads, numbers = group_heads(keys[order]), np.empty(len(keys), np.uint32)
-    numbers[order] = np.cumsum(heads, dtype=np.uint32) - np.uint32(1)
-    return order[heads], numbers
+    heads, numbers = group_heads(keys[order]), np.empty(len(keys), np.intp)
+    numbers[order] = np.cumsum(heads) - 1
+    return order.compress(heads), numbers
 
 
 def token_blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
@@ -98,50 +99,60 @@ def per_block(work: Callable[[Block], pa.Table], schema: str, parts: dict[str, D
 class KeyedSums:
     """Sums by 64-bit key over all blocks, which every block gets back for the keys that it listed.
 
-    A block lists each key once, so the most common word costs no more than one record per block. ``derived`` names
-    further results per key, and the flag ``owned`` is set for exactly one of the blocks that listed a key.
+    The keys are dealt into ``groups``. A block lists each key once, so the most common word costs no more than one
+    record per block. ``derived`` names further results per key. With ``elect``, the flag ``owned`` is set for exactly
+    one of the blocks that listed a key.
     """
 
     summed: Sequence[str]
+    groups: int
     blocks: int
     derived: Sequence[str] = ()
+    elect: bool = False
 
-    def compute(
-        self,
-        listing: Callable[[Block], Columns],
-        parts: dict[str, DataFrame],
-        finish: Callable[[Columns], tuple[Columns, Sequence[float]]] = lambda sums: ({}, []),
-    ) -> tuple[DataFrame, DataFrame]:
-        """Add up what ``listing`` gives for each block: its sorted distinct ``key`` and the summed columns.
-
-        ``finish`` turns a group of keys and their sums into the derived columns and some numbers. Returns the replies
-        to the blocks, and the ``total`` of those numbers by ``pos``.
-        """
-        outward = Route([("key", "<u8"), ("sender", "<i8"), ("slot", "<u4"), *_integers(self.summed)], self.blocks)
-        homeward = self._homeward()
+    def requests(
+        self, listing: Callable[[Block], Columns], parts: dict[str, DataFrame], reply: bool = True
+    ) -> DataFrame:
+        """Pack what ``listing`` gives for each block: its sorted distinct ``key`` and any of the summed columns."""
+        route = self._outward()
 
         def send(block: Block) -> pa.Table:
             listed = listing(block)
             size = len(listed["key"])
-            origin = {"sender": np.broadcast_to(block.address, size), "slot": np.arange(size, dtype=np.uint32)}
-            return outward.pack(outward.address_of(listed["key"]), listed | origin)
+            origin = {"sender": np.broadcast_to(block.address if reply else NOBODY, size), "slot": np.arange(size)}
+            zeros = dict.fromkeys(self.summed, np.broadcast_to(0, size))
+            return route.pack(route.address_of(listed["key"]), zeros | listed | origin)
+
+        return per_block(send, PARCELS, parts)
+
+    def answer(
+        self, requests: DataFrame, finish: Callable[[Columns], tuple[Columns, Sequence[float]]] = lambda sums: ({}, [])
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add up the requests. ``finish`` turns a group's keys and sums into the derived columns and some figures.
+
+        Returns the replies to the blocks, and the ``total`` of those figures by ``pos``.
+        """
+        outward, homeward = self._outward(), self._homeward()
 
         def add_up(parcels: pa.Table) -> pa.Table:
             asked = outward.unpack(parcels)
             places, numbers = distinct(asked["key"])
             sums = {name: np.bincount(numbers, asked.pop(name)).astype(np.int64) for name in self.summed}
             derived, figures = finish({"key": asked["key"][places], **sums})
-            tickets, best = mix(asked.pop("key") ^ asked["sender"].view(np.uint64)), np.zeros(len(places), np.uint64)
-            np.maximum.at(best, numbers, tickets)
-            replies = taken(sums | derived, numbers) | {"slot": asked["slot"], "owned": tickets == best[numbers]}
-            packed = homeward.pack(asked["sender"], replies)
-            once = [list(map(float, figures))] + [None] * (len(packed) - 1)
-            return packed.append_column("figures", pa.array(once, pa.list_(pa.float64())))
-
-        requests = outward.deliver(per_block(send, PARCELS, parts))
-        answers = stored(requests.groupBy("address").applyInArrow(add_up, f"{PARCELS}, figures array<double>"))
+            waiting = np.flatnonzero(asked["sender"] != NOBODY)
+            replies = taken(sums | derived, numbers[waiting]) | {"slot": asked["slot"][waiting]}
+            if self.elect:
+                tickets, best = mix(asked["key"] ^ asked["sender"].view(np.uint64)), np.zeros(len(places), np.uint64)
+                np.maximum.at(best, numbers, tickets)
+                replies["owned"] = (tickets == best[numbers])[waiting]
+            summary = pa.table({"figures": pa.array([list(map(float, figures))], pa.list_(pa.float64()))})
+            packed = homeward.pack(asked["sender"][waiting], replies)
+            return pa.concat_tables([packed, summary], promote_options="default")
+
+        grouped = outward.deliver(requests).groupBy("address")
+        answers = stored(grouped.applyInArrow(add_up, f"{PARCELS}, figures array<double>"))
         totals = answers.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col").alias("total"))
-        return homeward.deliver(answers.drop("figures")), totals
+        return homeward.deliver(answers.drop("figures").dropna()), totals
 
     def read(self, block: Block, name: str) -> Columns:
         """The replies in one part of a block, in the order of its listing."""
@@ -149,8 +160,12 @@ class KeyedSums:
         del replies["address"]
         return taken(replies, np.argsort(replies.pop("slot"), kind="stable"))
 
+    def _outward(self) -> Route:
+        return Route([("key", "<u8"), ("sender", "<i8"), ("slot", "<u4"), *_integers(self.summed)], self.groups)
+
     def _homeward(self) -> Route:
-        return Route([("slot", "<u4"), ("owned", "?"), *_integers([*self.summed, *self.derived])], self.blocks)
+        flags = [("owned", "?")] if self.elect else []
+        return Route([("slot", "<u4"), *flags, *_integers([*self.summed, *self.derived])], self.blocks)
 
 
 def _integers(names: Sequence[str]) -> list[tuple[str, str]]:

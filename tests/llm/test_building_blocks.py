@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import staging
 from riskloom.llm.arrays import bind, winnow
 from riskloom.llm.components import connected_components
-from riskloom.llm.parcels import PARCELS, Route
+from riskloom.llm.parcels import PARCELS, Route, compress, decompress
 from riskloom.llm.words import Words, mix, text_slices
 from riskloom.operators.small_tables import local_table
 
@@ -30,6 +32,15 @@ def test_slices_are_bounded_but_never_cut_a_text():
     assert [(rows.start, rows.stop) for rows in text_slices(texts, 6, 3)] == [(0, 3), (3, 4), (4, 7), (7, 8)]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(-(2**63), 2**63 - 1), st.booleans())), st.booleans())
+def test_packed_columns_come_back_exactly(rows, in_order):
+    layout = np.dtype([("key", "<u8"), ("number", "<i8"), ("flag", "?")])
+    records = np.array(sorted(rows) if in_order else rows, layout)
+    found = decompress(layout, [compress(layout, records[:2]), compress(layout, records[2:])])
+    assert list(zip(*(column.tolist() for column in found.values()))) == records.tolist()
+
+
 @pytest.mark.parametrize("fan_out", [3, 4096], ids=["three hops", "one hop"])
 def test_every_record_reaches_its_address_once(spark, fan_out):
     route = Route([("number", "<u8")], addresses=20, fan_out=fan_out)
@@ -70,6 +81,26 @@ def test_only_a_frame_of_checked_size_is_broadcast(spark):
     assert staging.broadcast_if_small(frame, F.lit(8)) is not frame
 
 
+def test_a_function_drops_only_its_own_steps_that_its_result_does_not_read(spark):
+    folders = {}
+
+    def step(name, frame):
+        result = staging.stored(frame)
+        folders[name] = Path(urlsplit(result.inputFiles()[0]).path).parent
+        return result
+
+    @staging.drops_its_steps
+    def inner(frame):
+        return step("inner result", step("inner step", frame)), 1
+
+    @staging.drops_its_steps
+    def outer(frame):
+        return step("outer result", inner(frame)[0]).where("id > 0")
+
+    assert outer(step("input", spark.range(3))).count() == 2
+    assert [name for name, folder in folders.items() if folder.exists()] == ["input", "outer result"]
+
+
 def test_storing_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(staging.SHUFFLE_CLEANUP_SETTING)
     assert staging.stored(spark.range(5).distinct()).count() == 5
