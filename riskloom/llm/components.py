@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.staging import stored
+from riskloom.llm.staging import drops_its_steps, stored
 
 
+@drops_its_steps
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between the ids in two columns, each ``node`` with the smallest id of its component, the ``root``.
 

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bind, items_between, items_from, positions, runs_of, winnow
-from riskloom.llm.staging import broadcast_if_small, stored, with_findings
+from riskloom.llm.staging import broadcast_if_small, drops_its_steps, stored, with_findings
 
 # ASCII letters and digits and everything beyond ASCII. Java matches this far faster than the negated class.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
+@drops_its_steps
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of a benchmark item.
 
@@ -52,6 +53,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return with_findings(documents, findings, outputs, "n_words", "n_hit", "hit_spans", "item_ids")
 
 
+@drops_its_steps
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which ``find_contamination`` would mark no word, unchanged."""
     contaminated = stored(benchmark_matches(documents, benchmark, window).select("doc_id").distinct())

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.staging import broadcast_if_small, stored
+from riskloom.llm.staging import broadcast_if_small, drops_its_steps, stored
 from riskloom.llm.words import ranges
 from riskloom.operators.numbering import number_rows
 
@@ -42,6 +42,7 @@ def quantize(vector: Column, scale: float) -> Column:
     return F.transform(vector, component)
 
 
+@drops_its_steps
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,

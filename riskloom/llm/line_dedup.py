@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bind, items_between, items_from, positions, runs_of, winnow
-from riskloom.llm.staging import broadcast_if_small, stored, with_findings
+from riskloom.llm.staging import broadcast_if_small, drops_its_steps, stored, with_findings
 
 BLANKS = " \t\r\x0b\x0c"
 
 
+@drops_its_steps
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, gram: int = 1) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the input.
 
@@ -50,6 +51,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, gram: int =
     return with_findings(documents, findings, outputs, "text", "n_lines", "n_lines_removed", "removed_runs")
 
 
+@drops_its_steps
 def repeated_runs(documents: DataFrame, min_lines: int = 2, gram: int = 1) -> DataFrame:
     """Each later run of exactly ``min_lines`` lines, with the place where it first occurs.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.samples import balanced_sample
-from riskloom.llm.staging import limit_python_batches, stored
+from riskloom.llm.staging import drops_its_steps, limit_python_batches, stored
 from riskloom.llm.words import Words, flat_bytes, gram_hashes, group_heads, text_slices
 from riskloom.operators.quantiles import rank_values, value_counts
 
@@ -54,6 +54,7 @@ class Ranker:
         return ((features - self.center) * self.weights).sum(axis=1).round(STRENGTH_DECIMALS)
 
 
+@drops_its_steps
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,

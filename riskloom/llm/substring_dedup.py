@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.parcels import PARCELS, Columns, Route, gathered, taken
-from riskloom.llm.staging import limit_python_batches, stored, text_bytes, with_findings
+from riskloom.llm.staging import drops_its_steps, limit_python_batches, stored, text_bytes, with_findings
 from riskloom.llm.words import (
     MIXERS,
     Words,
@@ -50,6 +50,7 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(cover for cover in choices if len({(a - b) % period for a in cover for b in cover}) == period)
 
 
+@drops_its_steps
 def remove_repeated_substrings(
     documents: DataFrame, window: int = 20, period: int = 13, records_per_group: int = RECORDS_PER_GROUP
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm.staging import broadcast_if_small, limit_python_batches, stored
+from riskloom.llm.staging import broadcast_if_small, drops_its_steps, limit_python_batches, stored
 from riskloom.llm.warc_records import GZIP_WINDOW, build_record, index_line, parse_index_line, parse_record
 from riskloom.llm.zip_directory import STORED, Member, ReadRange, read_directory
 from riskloom.sources.files import Folder
@@ -43,6 +43,7 @@ RECORDS = (
 )
 
 
+@drops_its_steps
 def write_packages(
     pages: DataFrame,
     folder: str,
