@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Shingles, band_keys, matches_needed, promising_pairs
-from riskloom.llm.staging import broadcast_if_small, limit_python_batches, stored, with_findings
+from riskloom.llm.staging import broadcast_if_small, drops_its_steps, limit_python_batches, stored, with_findings
+from riskloom.llm.tiles import Candidates, all_visits, find_candidates, neighbour_visits
 from riskloom.llm.words import list_array, sliced
-from riskloom.operators.numbering import number_rows
 
 CELL_DOCUMENTS = 512
-SHINGLES_PER_DOCUMENT = 1024
-CELLS_PER_LIST = 1024
+CROWDED_CELLS = 8
 BAND_HIT_RATE = 0.25
 MAX_BAND_ROWS = 16
 SKETCHES = "doc_id bigint, digest bigint, check bigint, shingles bigint, bands array<bigint>"
@@ -49,7 +48,7 @@ def similarity_classes(
     ``doc_id`` are one document, represented by the text with the greatest digest. Other columns are kept, unless they
     have the name of an output.
     """
-    linked = _linked_documents(documents, shingle_words, threshold, tolerance, cell_documents)
+    linked = _linked_documents(documents, shingle_words, threshold, tolerance, cell_documents, count_all=True)
 
     def outputs(_: Column) -> Column:
         return F.struct(F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
@@ -58,10 +57,18 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-8
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tolerance: float = 1e-8,
+    cell_documents: int = CELL_DOCUMENTS,
 ) -> DataFrame:
-    """Of each class of ``similarity_classes``, the rows of the smallest ``doc_id``. Rows without an id stay too."""
-    linked = _linked_documents(documents, shingle_words, threshold, tolerance, CELL_DOCUMENTS)
+    """Of each class of ``similarity_classes``, the rows of the smallest ``doc_id``. Rows without an id stay too.
+
+    Counting the links within a huge family of near copies takes quadratic work, but finding its class does not. Such
+    a family is first connected cell by cell, and afterwards only compared with the documents outside it.
+    """
+    linked = _linked_documents(documents, shingle_words, threshold, tolerance, cell_documents, count_all=False)
     later = linked.where("root != doc_id")
     return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
 
@@ -76,10 +83,14 @@ def band_layout(threshold: float, tolerance: float) -> tuple[int, int]:
     return math.ceil(math.log(tolerance, 1 - threshold**rows)), rows
 
 
+@drops_its_steps
 def _linked_documents(
-    documents: DataFrame, shingle_words: int, threshold: float, tolerance: float, cell_documents: int
+    documents: DataFrame, shingle_words: int, threshold: float, tolerance: float, cell_documents: int, count_all: bool
 ) -> DataFrame:
-    """Each ``doc_id`` that has any link, with the number of its ``links`` and the ``root`` of its class."""
+    """Each ``doc_id`` that has any link, with the number of its ``links`` and the ``root`` of its class.
+
+    Without ``count_all``, links that cannot change any class may be left uncounted.
+    """
     bands, rows = band_layout(threshold, tolerance)
     needed = matches_needed(threshold, bands * rows, tolerance)
     limit_python_batches(documents.sparkSession)
@@ -98,24 +109,30 @@ def _linked_documents(
         tile = _representing_rows(tile, shingle_words)
         shingles = Shingles.of(tile["text"].combine_chunks(), shingle_words)
         minhashes = shingles.minhashes(bands * rows)
-        left, right = _candidates(band_keys(minhashes, rows), tile["cell"].to_numpy())
+        left, right = _candidate_pairs(band_keys(minhashes, rows), tile["cell"].to_numpy())
         promising = promising_pairs(minhashes, left, right, needed)
         left, right = left[promising], right[promising]
         similar = shingles.similarities(left, right) >= threshold
         return _link_summary(tile, left[similar], right[similar])
 
+    def join_tiles(visits: DataFrame) -> DataFrame:
+        tiles = texts.join(broadcast_if_small(visits, F.lit(80)), "doc_id").groupBy("low_cell", "high_cell")
+        return stored(tiles.applyInArrow(join_tile, "doc_id bigint, links bigint, neighbour bigint"))
+
     sketched = texts.mapInArrow(sketch, SKETCHES)
     greatest = F.max(F.struct("digest", "check", "shingles", "bands")).alias("sketch")
     sketches = stored(sketched.groupBy("doc_id").agg(greatest).select("doc_id", "sketch.*"))
     copy_groups = sketches.groupBy("digest", "check")
     originals = stored(copy_groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    visits = _tile_visits(sketches.join(originals.select("doc_id", "copies"), "doc_id"), cell_documents)
-    found = stored(
-        texts.join(broadcast_if_small(visits, F.lit(80)), "doc_id")
-        .groupBy("low_cell", "high_cell")
-        .applyInArrow(join_tile, "doc_id bigint, links bigint, neighbour bigint")
-    )
+    candidates = find_candidates(sketches.join(originals.select("doc_id", "copies"), "doc_id"))
+    crowded = candidates.documents.where(F.col("crowd") > CROWDED_CELLS * cell_documents)
+    if count_all or crowded.isEmpty():
+        found = join_tiles(all_visits(candidates, cell_documents))
+    else:
+        nearby = join_tiles(neighbour_visits(crowded, cell_documents))
+        families = _large_families(nearby, cell_documents)
+        found = nearby.union(join_tiles(all_visits(candidates, cell_documents, families)))
 
     roots = connected_components(found.select("doc_id", "neighbour")).withColumnRenamed("node", "doc_id")
     links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -129,39 +146,11 @@ def _linked_documents(
     return broadcast_if_small(stored(members.select("doc_id", "links", "root")), F.lit(48))
 
 
-def _tile_visits(sketches: DataFrame, cell_documents: int) -> DataFrame:
-    """A row per document and tile that may hold its candidates. A tile is named by ``low_cell`` and ``high_cell``."""
-    entries = sketches.select("doc_id", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    buckets = stored(sizes.where("n > 1").drop("n"))
-    members = stored(entries.join(broadcast_if_small(buckets, F.lit(48)), "band"))
-    cells = _cells(members, sketches.select("doc_id", "digest", "shingles", "copies"), cell_documents)
-
-    placed = members.join(broadcast_if_small(cells.select("doc_id", "cell"), F.lit(48)), "doc_id")
-    # A bucket's cells travel as bounded lists, and a document's lists are merged before they become rows.
-    section = F.floor(F.col("cell") / CELLS_PER_LIST).alias("section")
-    reach = stored(placed.groupBy("band", section).agg(F.sort_array(F.collect_set("cell")).alias("others")))
-    meetings = (
-        placed.join(reach, "band")
-        .groupBy("doc_id", "cell", "section")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
-    )
-    tile = [F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell")]
-    return stored(meetings.select("doc_id", *tile).join(cells, "doc_id"))
-
-
-def _cells(members: DataFrame, sketches: DataFrame, cell_documents: int) -> DataFrame:
-    """Give each candidate a ``cell``. A long document takes the room of several short ones.
-
-    The order follows the smallest id within two steps from bucket to bucket. It decides how many tiles there are, but
-    not which links are found.
-    """
-    homes = stored(members.groupBy("doc_id").agg(F.min("leader").alias("home")))
-    regions = homes.select(F.col("doc_id").alias("home"), F.col("home").alias("region"))
-    seat = F.explode(F.sequence(F.lit(1), F.ceil(F.col("shingles") / SHINGLES_PER_DOCUMENT)))
-    seats = stored(homes.join(regions, "home").join(sketches, "doc_id").withColumn("seat", seat))
-    seated = number_rows(seats, ["region", "home", "doc_id", "seat"], "number").where("seat = 1")
-    return seated.selectExpr("doc_id", "digest", "copies", f"(number - 1) div {cell_documents:d} AS cell")
+def _large_families(found: DataFrame, least_size: int) -> DataFrame:
+    """The ``family`` of each ``doc_id`` in a large group that the links found so far connect."""
+    members = connected_components(found.select("doc_id", "neighbour")).toDF("doc_id", "family")
+    large = stored(members.groupBy("family").count().where(F.col("count") >= least_size))
+    return members.join(large, "family", "left_semi").unionByName(large.selectExpr("family", "family AS doc_id"))
 
 
 def _representing_rows(tile: pa.Table, shingle_words: int) -> pa.Table:
@@ -174,7 +163,7 @@ def _representing_rows(tile: pa.Table, shingle_words: int) -> pa.Table:
     return tile.take(sketched[np.unique(ids[sketched], return_index=True)[1]])
 
 
-def _candidates(keys: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _candidate_pairs(keys: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that agree in a band: across the two cells of a tile, or within its only cell."""
     low, high = np.flatnonzero(cells == cells.min()), np.flatnonzero(cells == cells.max())
     agree = np.zeros((len(low), len(high)), bool)

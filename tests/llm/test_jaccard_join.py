@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import staging
+from riskloom.llm import jaccard_join, staging, tiles
 from riskloom.llm.jaccard_join import band_layout, drop_near_duplicates, similarity_classes
 from riskloom.llm.shingles import Shingles, chance_of_reaching, matches_needed, promising_pairs
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns, words
@@ -33,6 +33,7 @@ def drifting_copies(count: int, seed: int) -> list[str]:
 @pytest.mark.parametrize("size, threshold, cell_documents, broadcast_bytes", [(5, 0.8, 16, 0), (2, 0.6, 512, 10**6)])
 def test_near_copies_match_brute_force(spark, monkeypatch, size, threshold, cell_documents, broadcast_bytes):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(tiles, "CELLS_PER_LIST", 3)
     texts = drifting_copies(130, 1) + [text for seed in range(2, 40) for text in drifting_copies(seed % 5 + 1, seed)]
     random.Random(0).shuffle(texts)
     found = by_id(similarity_classes(documents(spark, texts), size, threshold, cell_documents=cell_documents))
@@ -40,6 +41,23 @@ def test_near_copies_match_brute_force(spark, monkeypatch, size, threshold, cell
     assert [(found[doc_id].class_id, found[doc_id].n_links) for doc_id in range(len(texts))] == expected
 
 
+def test_a_huge_family_gets_the_exact_classes_without_meeting_itself(spark, monkeypatch):
+    # The second family has no outsiders, so only the links between its own cells can hold it together.
+    texts = [f"{prose(79, seed)} x{number}" for seed, size in ((1, 400), (2, 160)) for number in range(size)]
+    texts, visits = texts + drifting_copies(30, 1), []
+    random.Random(0).shuffle(texts)
+
+    def counted_visits(*arguments):
+        frame = tiles.all_visits(*arguments)
+        visits.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(jaccard_join, "all_visits", counted_visits)
+    kept = by_id(drop_near_duplicates(documents(spark, texts), cell_documents=16))
+    assert set(kept) == {label for label, _ in classes_by_brute_force(texts, 5, 0.8)} and len(kept) > 3
+    assert visits[0] < 400**2 / 16 / 4
+
+
 def test_a_pair_right_on_the_threshold_is_linked_and_one_below_is_not(spark):
     on, below = words(104, 1), words(104, 2)
     texts = [" ".join(text) for text in (on, on[:84], below, below[:83])]
