@@ -14,7 +14,7 @@ from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.language_id import LETTER, fit_language_identifier, identify_languages
 from riskloom.llm.line_dedup import remove_repeated_lines
 from riskloom.llm.queries import corpus_tokenizer
-from riskloom.llm.staging import stored
+from riskloom.llm.staging import drops_its_steps, stored
 from riskloom.sources.tables import table_path
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -65,6 +65,7 @@ STAGES = [
 ]
 
 
+@drops_its_steps
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
