@@ -56,6 +56,14 @@ def test_each_stage_drops_what_it_is_there_for_and_nothing_else(spark, corpus_di
         assert (row.decoded, row.n_chars, row.n_tokens) == (row.text, len(row.text), len(row.ids))
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_by_itself_keeps_null_empty_and_repeated_rows(spark, corpus_dir, name):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    odd = docs.where("doc_id IS NULL OR doc_id IN (5, 40, 49)")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd, corpus_dir).collect()
+    assert sorted((row[: len(docs.columns)] for row in kept), key=repr) == sorted(map(tuple, odd.collect()), key=repr)
+
+
 def test_without_any_known_language_texts_with_letters_stay(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_identified_languages(spark, docs, corpus_dir).count() == docs.count() - 3
