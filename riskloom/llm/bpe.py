@@ -19,6 +19,7 @@ from riskloom.llm.bpe_splitting import WordSplitter, character_kinds
 from riskloom.llm.staging import BATCH_BYTES, limit_python_batches
 from riskloom.llm.words import binary_array, flat_bytes, list_array, offsets_of, text_slices
 
+STEP_BYTES = 1 << 17
 # The bytes that stand for themselves in a byte-level vocabulary. The others take the code points from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -57,17 +58,15 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
         data, offsets = flat_bytes(texts)
-        slices = text_slices(texts)
+        slices = text_slices(texts, STEP_BYTES)
         starts = np.concatenate([self.splitter.starts(texts[rows]) + offsets[rows.start] for rows in slices])
         words = binary_array(data, np.append(starts, len(data))).dictionary_encode()
-        owners, tokens = self.merges.encode(*flat_bytes(words.dictionary))
-
-        count = len(words.dictionary)
-        sizes = np.append(np.bincount(owners, minlength=count), np.ones(len(self.added_ids), np.int64))
-        encodings = list_array(offsets_of(sizes), np.append(tokens, self.added_ids).astype(np.int32))
-        added = pc.index_in(words.dictionary, pa.array(self.splitter.added_tokens, pa.large_binary()))
+        distinct, count = words.dictionary, len(words.dictionary)
+        encodings = [self._encode_words(distinct[rows]) for rows in text_slices(distinct, STEP_BYTES, count)]
+        encodings.append(pa.array([[token] for token in self.added_ids], pa.list_(pa.int32())))
+        added = pc.index_in(distinct, pa.array(self.splitter.added_tokens, pa.large_binary()))
         entries = pc.coalesce(pc.add(added, count), np.arange(count))
-        per_word = encodings.take(entries.take(words.indices))
+        per_word = pa.concat_arrays(encodings).take(entries.take(words.indices))
         return list_array(per_word.offsets.to_numpy()[np.searchsorted(starts, offsets)], per_word.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -78,6 +77,10 @@ class ByteTokenizer:
         texts = binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        owners, tokens = self.merges.encode(*flat_bytes(words))
+        return list_array(offsets_of(np.bincount(owners)), tokens.astype(np.int32))
+
 
 def encode_texts(frame: DataFrame, tokenizer: ByteTokenizer, source: str = "text", target: str = "ids") -> DataFrame:
     """Add the token ids of each text, as the tokenizers library gives them without adding special tokens.
@@ -90,7 +93,9 @@ def encode_texts(frame: DataFrame, tokenizer: ByteTokenizer, source: str = "text
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         slices = text_slices(texts, 2 * BATCH_BYTES, len(texts))
-        return pa.concat_arrays([tokenizer.encode(texts[rows]) for rows in slices])
+        ids = pa.concat_arrays([tokenizer.encode(texts[rows]) for rows in slices])
+        pa.default_memory_pool().release_unused()
+        return ids
 
     limit_python_batches(frame.sparkSession)
     # Declared this way, the function runs once however often the caller uses its result.

@@ -17,6 +17,7 @@ from tokenizers.pre_tokenizers import Split
 from riskloom.llm.words import flat_bytes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
+POINTS_PER_STEP = 8192
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
@@ -26,8 +27,10 @@ def character_kinds() -> np.ndarray:
     points[0xD800:0xE000] = 0
     everything, kinds = points.tobytes().decode("utf-32-le"), np.full(len(points), OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
-        for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(everything):
-            kinds[start:end] = kind
+        matcher = Split(Regex(pattern), "removed", invert=True)
+        for first in range(0, len(everything), POINTS_PER_STEP):
+            for _, (start, end) in matcher.pre_tokenize_str(everything[first : first + POINTS_PER_STEP]):
+                kinds[first + start : first + end] = kind
     return kinds
 
 
