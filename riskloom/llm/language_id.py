@@ -6,6 +6,7 @@ within a family sees only its two languages, so it weighs what tells them apart
 
 import itertools
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.samples import balanced_sample
-from riskloom.llm.staging import limit_python_batches, with_fields
-from riskloom.llm.words import flat_bytes, list_array, text_slices
+from riskloom.llm.staging import drops_its_steps, limit_python_batches, with_fields
+from riskloom.llm.words import flat_bytes, text_slices
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -106,6 +107,7 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "lang_family", "lang_score"])
 
 
+@drops_its_steps
 def fit_language_identifier(
     documents: DataFrame,
     max_examples: int = MAX_EXAMPLES,
@@ -117,23 +119,24 @@ def fit_language_identifier(
     Rows without ``doc_id``, ``lang`` or any letter are not learned from. With none left, the model knows no language.
     """
 
-    @F.arrow_udf("array<float>")
-    def vectors(texts: pa.Array) -> pa.Array:
-        parts = [ngram_features(texts[rows]).ravel() for rows in text_slices(texts, SLICE_BYTES, SLICE_ROWS)]
-        return list_array(np.arange(len(texts) + 1) * FEATURES, np.concatenate(parts))
+    @F.arrow_udf("binary")
+    def packed_features(texts: pa.Array) -> pa.Array:
+        parts = (ngram_features(texts[rows]) for rows in text_slices(texts, SLICE_BYTES, SLICE_ROWS))
+        return pa.array([zlib.compress(vector, 1) for part in parts for vector in part], pa.binary())
 
     limit_python_batches(documents.sparkSession)
     lettered = documents.select("doc_id", "lang", "text").where(F.col("text").rlike(LETTER))
     sample = balanced_sample(lettered, "lang", max_examples, seed)
-    examples = sample.select("doc_id", "lang", vectors(F.make_valid_utf8("text")).alias("vector")).toArrow()
-    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("lang", "ascending")]).to_numpy().astype(np.int64)
-    features = pc.list_flatten(examples["vector"]).to_numpy().reshape(-1, FEATURES)
-    languages = np.array(examples["lang"].to_pylist(), object)
+    examples = sorted(sample.select("doc_id", "lang", packed_features(F.make_valid_utf8("text"))).collect())
+    features = np.empty((len(examples), FEATURES), np.float32)
+    for vector, (_, _, packed) in zip(features, examples):
+        vector[:] = np.frombuffer(zlib.decompress(packed), np.float32)
+    languages = np.array([example.lang for example in examples], object)
     family_of = {language: family for family, members in families.items() for language in members}
     kin = np.array([family_of.get(language, language) for language in languages], object)
 
-    family = OneVersusOne.fit(features, kin, order, seed)
-    within = (OneVersusOne.fit(features, languages, order[kin[order] == name], seed) for name in family.classes)
+    family = OneVersusOne.fit(features, kin, np.arange(len(kin)), seed)
+    within = (OneVersusOne.fit(features, languages, np.flatnonzero(kin == name), seed) for name in family.classes)
     return LanguageIdentifier(family, tuple(within))
 
 
