@@ -14,7 +14,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), equivalent_sql(name), data_dir, RESULT_KEYS.get(name))
 
 
-@pytest.mark.parametrize("name", ["duplicate_record_groups", "attributions_extract"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_record_groups", "attributions_extract", "top_drivers_per_record", "record_explanations"]
+)
 def test_splitting_hot_groups_changes_no_result(spark, odd_dir, name, monkeypatch):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
     assert_matches_sql(all_queries()[name](spark, odd_dir), equivalent_sql(name), odd_dir)
