@@ -30,6 +30,8 @@ MAX_EXAMPLES = 4000
 SVM_COST = 10.0
 SVM_EPOCHS = 50
 SVM_TOLERANCE = 0.05
+# Keeps a model from doubting its own examples just because it has only a handful.
+MIN_ODDS = 9
 
 # ISO 639-1 codes by language family. Any other label is a family of its own.
 FAMILIES = {
@@ -64,7 +66,7 @@ class OneVersusOne:
         for machine, (first, second) in zip(weights, pairs):
             examples = rows[(labels[rows] == first) | (labels[rows] == second)]
             signs = np.where(labels[examples] == first, 1.0, -1.0)
-            machine[:] = fit_svm(features, examples, signs, seed) * math.log(len(examples) / 2 + 1)
+            machine[:] = fit_svm(features, examples, signs, seed) * math.log(max(len(examples) / 2 + 1, MIN_ODDS))
         return cls(classes, weights)
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
