@@ -35,13 +35,13 @@ def winnow(items: Column, gram: int, span: int) -> Column:
     hash is selected, the leftmost on a tie. The choice depends on the span's contents alone, so two arrays that share
     a span both select the same gram of it (Schleimer, Wilkerson and Aiken, 2003).
     """
+    if span == gram:
+        return positions(F.size(items) - gram + 1)
 
     def ranked(position: Column) -> Column:
         return F.shiftleft(F.hash(*items_from(items, position, gram)).cast("bigint"), POSITION_BITS) + position
 
     def minima(ranks: Column) -> Column:
-        if span == gram:
-            return ranks
         starts = positions(F.size(items) - span + 1)
         return F.array_distinct(F.transform(starts, lambda start: F.least(*items_from(ranks, start, span - gram + 1))))
 
