@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Shingles, band_keys, matches_needed, promising_pairs
 from riskloom.llm.staging import broadcast_if_small, drops_its_steps, limit_python_batches, stored, with_findings
-from riskloom.llm.tiles import Candidates, all_visits, find_candidates, neighbour_visits
+from riskloom.llm.tiles import all_visits, find_candidates, neighbour_visits
 from riskloom.llm.words import list_array, sliced
 
 CELL_DOCUMENTS = 512
