@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from riskloom.llm.parcels import Columns, compress, concatenated, decompress, taken
 from riskloom.llm.seating import TableCounts, gammas
 from riskloom.llm.staging import drops_its_steps, stored
-from riskloom.llm.token_blocks import Block, KeyedSums, distinct, parts_of
-from riskloom.llm.words import mix, offsets_of
+from riskloom.llm.token_blocks import Block, KeyedSums, parts_of
+from riskloom.llm.words import distinct, mix, offsets_of
 
 # The pairs that occur more than once, as numbers in a list of words.
 DISHES = np.dtype([("context", "<i8"), ("word", "<i8"), ("count", "<i8")])

@@ -27,8 +27,8 @@ from riskloom.llm.franchise import (
 )
 from riskloom.llm.parcels import Columns, compress, taken
 from riskloom.llm.staging import drops_its_steps, stored
-from riskloom.llm.token_blocks import Block, KeyedSums, distinct, parts_of, per_block, token_blocks
-from riskloom.llm.words import offsets_of
+from riskloom.llm.token_blocks import Block, KeyedSums, parts_of, per_block, token_blocks
+from riskloom.llm.words import distinct, offsets_of
 
 BLOCK_TOKENS = 750_000
 BLOCKS_PER_MENU = 12

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskloom.llm.words import MIXERS, Words, group_heads, mix, offsets_of, ranges, text_slices
+from riskloom.llm.words import MIXERS, Words, distinct, group_heads, mix, offsets_of, ranges, text_slices
 
 HASHES_PER_STEP = 32
+STEP_BYTES = 1 << 18
 PAIRS_PER_STEP = 1 << 16
 SHINGLES_PER_STEP = 1 << 20
 
@@ -25,7 +26,7 @@ class Shingles:
     def of(cls, texts: pa.Array, size: int) -> "Shingles":
         """Every ``size`` consecutive lower-cased words. A text with fewer words, but not none, is one shingle."""
         hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, STEP_BYTES):
             words = Words.of(pc.utf8_lower(texts[rows]))
             per_text = np.maximum(words.counts() - size + 1, np.minimum(words.counts(), 1))
             starts = ranges(words.offsets[:-1], per_text)
@@ -52,12 +53,14 @@ class Shingles:
 
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact Jaccard similarity of each pair of texts. Pairs must be sorted by ``left``."""
-        encoded = pc.dictionary_encode(self.hashes)
-        kinds, texts = len(encoded.dictionary), len(self.offsets) - 1
-        entries = np.sort(np.repeat(np.arange(texts), np.diff(self.offsets)) * kinds + encoded.indices.to_numpy())
-        owners, ids = np.divmod(entries[group_heads(entries)], kinds)
-        sizes = np.bincount(owners, minlength=texts)
-        offsets, marked, common = offsets_of(sizes), np.zeros(kinds, bool), np.empty(len(left), np.int64)
+        kinds, ids = len(self.hashes), distinct(self.hashes)[1]
+        borders = np.arange(len(self.offsets)) * kinds
+        ids += np.repeat(borders[:-1], np.diff(self.offsets))
+        ids.sort()
+        ids = ids.compress(group_heads(ids))
+        offsets = ids.searchsorted(borders)
+        ids %= kinds
+        sizes, marked, common = np.diff(offsets), np.zeros(kinds, bool), np.empty(len(left), np.int64)
 
         steps = np.flatnonzero(group_heads(left, np.cumsum(sizes[right]) // SHINGLES_PER_STEP))
         for start, stop in zip(steps, [*steps[1:], len(left)]):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.parcels import PARCELS, Columns, Route, compress, decompress, gathered, taken
 from riskloom.llm.staging import limit_python_batches, stored
-from riskloom.llm.words import Words, group_heads, mix, sliced
+from riskloom.llm.words import Words, distinct, mix, sliced
 
 END_KEY = np.uint64(0)
 NOBODY = np.iinfo(np.int64).min
@@ -24,14 +24,6 @@ LAYOUTS = {
 }
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, in the order of the keys, and each key's number among them."""
-    order = np.argsort(keys)
-    heads, numbers = group_heads(keys[order]), np.empty(len(keys), np.intp)
-    numbers[order] = np.cumsum(heads) - 1
-    return order.compress(heads), numbers
-
-
 def token_blocks(documents: DataFrame, block_tokens: int) -> DataFrame:
     """Store ``doc_id``, ``training`` and ``text`` in blocks of whole documents: an ``address`` and the ``LAYOUTS``.
 
