@@ -7,6 +7,8 @@
 4. A tile compares the MinHash values of each candidate pair step by step, drops the pair as soon as the posterior
    probability of reaching the threshold falls below the tolerance, and verifies the rest exactly.
 5. Pairs never become rows. A tile reports the links of each document as a count and one edge of a spanning forest.
+6. Where tiles of neighbouring cells reveal a huge family, its members are verified against the family's centre. Those
+   that this proves to be linked to each other share no further tiles; all other pairs do.
 """
 
 import math
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.cliques import proven_cliques
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import Shingles, band_keys, matches_needed, promising_pairs
 from riskloom.llm.staging import broadcast_if_small, drops_its_steps, limit_python_batches, stored, with_findings
@@ -25,6 +28,8 @@ from riskloom.llm.words import list_array, sliced
 
 CELL_DOCUMENTS = 512
 CROWDED_CELLS = 8
+# Any two members of a clique are linked, so even small cells, which hold few pairs, reveal one.
+CLIQUE_CELL_DOCUMENTS = 64
 BAND_HIT_RATE = 0.25
 MAX_BAND_ROWS = 16
 SKETCHES = "doc_id bigint, digest bigint, check bigint, shingles bigint, bands array<bigint>"
@@ -65,8 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``similarity_classes``, the rows of the smallest ``doc_id``. Rows without an id stay too.
 
-    Counting the links within a huge family of near copies takes quadratic work, but finding its class does not. Such
-    a family is first connected cell by cell, and afterwards only compared with the documents outside it.
+    No links are counted here. So a huge family of near copies, however loosely it hangs together, is first connected
+    cell by cell, and afterwards only compared with the documents outside it.
     """
     linked = _linked_documents(documents, shingle_words, threshold, tolerance, cell_documents, count_all=False)
     later = linked.where("root != doc_id")
@@ -109,14 +114,14 @@ def _linked_documents(
         tile = _representing_rows(tile, shingle_words)
         shingles = Shingles.of(tile["text"].combine_chunks(), shingle_words)
         minhashes = shingles.minhashes(bands * rows)
-        left, right = _candidate_pairs(band_keys(minhashes, rows), tile["cell"].to_numpy())
+        left, right = _candidate_pairs(band_keys(minhashes, rows), tile["cell"].to_numpy(), tile["kin"].to_numpy())
         promising = promising_pairs(minhashes, left, right, needed)
         left, right = left[promising], right[promising]
         similar = shingles.similarities(left, right) >= threshold
         return _link_summary(tile, left[similar], right[similar])
 
     def join_tiles(visits: DataFrame) -> DataFrame:
-        tiles = texts.join(broadcast_if_small(visits, F.lit(80)), "doc_id").groupBy("low_cell", "high_cell")
+        tiles = texts.join(broadcast_if_small(visits, F.lit(88)), "doc_id").groupBy("low_cell", "high_cell")
         return stored(tiles.applyInArrow(join_tile, "doc_id bigint, links bigint, neighbour bigint"))
 
     sketched = texts.mapInArrow(sketch, SKETCHES)
@@ -127,12 +132,17 @@ def _linked_documents(
 
     candidates = find_candidates(sketches.join(originals.select("doc_id", "copies"), "doc_id"))
     crowded = candidates.documents.where(F.col("crowd") > CROWDED_CELLS * cell_documents)
-    if count_all or crowded.isEmpty():
+    if crowded.isEmpty():
         found = join_tiles(all_visits(candidates, cell_documents))
     else:
-        nearby = join_tiles(neighbour_visits(crowded, cell_documents))
-        families = _large_families(nearby, cell_documents)
-        found = nearby.union(join_tiles(all_visits(candidates, cell_documents, families)))
+        neighbours = min(cell_documents, CLIQUE_CELL_DOCUMENTS) if count_all else cell_documents
+        within = join_tiles(neighbour_visits(crowded, neighbours))
+        families = _large_families(within, cell_documents)
+        if count_all:
+            members = families.join(crowded.select("doc_id", "digest", "copies"), "doc_id")
+            families = proven_cliques(texts, members, shingle_words, threshold)
+            within = families.select("doc_id", "links", F.col("family").alias("neighbour"))
+        found = within.union(join_tiles(all_visits(candidates, cell_documents, families.select("doc_id", "family"))))
 
     roots = connected_components(found.select("doc_id", "neighbour")).withColumnRenamed("node", "doc_id")
     links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -163,12 +173,13 @@ def _representing_rows(tile: pa.Table, shingle_words: int) -> pa.Table:
     return tile.take(sketched[np.unique(ids[sketched], return_index=True)[1]])
 
 
-def _candidate_pairs(keys: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that agree in a band: across the two cells of a tile, or within its only cell."""
+def _candidate_pairs(keys: np.ndarray, cells: np.ndarray, kin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of different kin that agree in a band: across the two cells of a tile, or within its only cell."""
     low, high = np.flatnonzero(cells == cells.min()), np.flatnonzero(cells == cells.max())
     agree = np.zeros((len(low), len(high)), bool)
     for band in keys.T:
         agree |= band[low, None] == band[high]
+    agree &= kin[low, None] != kin[high]
     left, right = np.nonzero(np.triu(agree, 1) if cells.min() == cells.max() else agree)
     return low[left], high[right]
 

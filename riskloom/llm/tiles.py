@@ -44,7 +44,8 @@ def find_candidates(sketches: DataFrame) -> Candidates:
 def all_visits(candidates: Candidates, cell_documents: int, families: DataFrame | None = None) -> DataFrame:
     """A row per document and tile that it visits.
 
-    ``families`` gives some ``doc_id``s a ``family``. Documents of one family need not meet each other.
+    ``families`` gives some ``doc_id``s a ``family``, the id of one of its members. Documents of one family need not
+    meet each other. Where they share a tile all the same, they and only they have the same ``kin``.
     """
     if families is None:
         documents = candidates.documents.withColumn("family", F.lit(None).cast("bigint"))
@@ -66,7 +67,7 @@ def all_visits(candidates: Candidates, cell_documents: int, families: DataFrame
 
 def neighbour_visits(documents: DataFrame, cell_documents: int) -> DataFrame:
     """Like ``all_visits`` for some candidate documents, but each cell meets only itself and the two next to it."""
-    cells = _cells(documents, ["region", "home"], cell_documents)
+    cells = _cells(documents, ["region", "home"], cell_documents).withColumn("family", F.lit(None).cast("bigint"))
     return stored(_visits(cells.withColumn("step", F.explode(F.lit([-1, 0, 1]))), F.col("cell") + F.col("step")))
 
 
@@ -79,4 +80,4 @@ def _cells(documents: DataFrame, order: list[str], cell_documents: int) -> DataF
 
 def _visits(documents: DataFrame, other_cell: Column) -> DataFrame:
     tile = [F.least("cell", other_cell).alias("low_cell"), F.greatest("cell", other_cell).alias("high_cell")]
-    return documents.select("doc_id", "digest", "copies", "cell", *tile)
+    return documents.select("doc_id", "digest", "copies", "cell", F.coalesce("family", "doc_id").alias("kin"), *tile)

@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm import jaccard_join, staging, tiles
+from riskloom.llm.cliques import proven_cliques
 from riskloom.llm.jaccard_join import band_layout, drop_near_duplicates, similarity_classes
 from riskloom.llm.shingles import Shingles, chance_of_reaching, matches_needed, promising_pairs
+from riskloom.operators.small_tables import local_table
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns, words
 
 
@@ -41,23 +43,60 @@ def test_near_copies_match_brute_force(spark, monkeypatch, size, threshold, cell
     assert [(found[doc_id].class_id, found[doc_id].n_links) for doc_id in range(len(texts))] == expected
 
 
-def test_a_huge_family_gets_the_exact_classes_without_meeting_itself(spark, monkeypatch):
-    # The second family has no outsiders, so only the links between its own cells can hold it together.
-    texts = [f"{prose(79, seed)} x{number}" for seed, size in ((1, 400), (2, 160)) for number in range(size)]
-    texts, visits = texts + drifting_copies(30, 1), []
-    random.Random(0).shuffle(texts)
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many visits to tiles each join of the test has planned."""
+    counts = []
 
     def counted_visits(*arguments):
         frame = tiles.all_visits(*arguments)
-        visits.append(frame.count())
+        counts.append(frame.count())
         return frame
 
     monkeypatch.setattr(jaccard_join, "all_visits", counted_visits)
+    return counts
+
+
+def huge_families() -> list[str]:
+    """The second family has no outsiders, so only the links between its own cells can hold it together."""
+    texts = [f"{prose(79, seed)} x{number}" for seed, size in ((1, 400), (2, 160)) for number in range(size)]
+    texts += drifting_copies(30, 1)
+    random.Random(0).shuffle(texts)
+    return texts
+
+
+def test_a_huge_family_gets_the_exact_classes_without_meeting_itself(spark, visits):
+    texts = huge_families()
     kept = by_id(drop_near_duplicates(documents(spark, texts), cell_documents=16))
     assert set(kept) == {label for label, _ in classes_by_brute_force(texts, 5, 0.8)} and len(kept) > 3
     assert visits[0] < 400**2 / 16 / 4
 
 
+def test_a_huge_family_gets_the_exact_link_counts_without_meeting_itself(spark, monkeypatch, visits):
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    # The smallest id is linked to the whole first family, but is too far from its centre to be in its clique.
+    texts = [" ".join(words(68, 1)), *huge_families(), *huge_families()[:40]]
+    frame = documents(spark, texts)
+    found = by_id(similarity_classes(frame.union(frame.where("doc_id < 9")), cell_documents=16).distinct())
+    expected = classes_by_brute_force(texts, 5, 0.8)
+    assert [(found[doc_id].class_id, found[doc_id].n_links) for doc_id in range(len(texts))] == expected
+    assert expected[0][1] > 400 and visits[0] < 400**2 / 16 / 4
+
+
+def test_a_clique_ends_where_two_members_could_miss_the_threshold(spark):
+    # Of 100 shingles, two texts that lack 9 each share 82, but two that lack 11 each may share only 78.
+    whole = words(104, 1)
+    cut = [whole[11:], whole[:-11], whole[9:], whole[:-9], *[whole] * 5, words(104, 2)]
+    texts = [" ".join(text) for text in cut]
+    digests = Shingles.of(pa.array(texts), 5).digests()[0].tolist()
+    rows = [(doc_id, 0, 2, digests[doc_id]) for doc_id in range(len(texts))]
+    members = local_table(spark, rows, "doc_id bigint, family bigint, copies bigint, digest bigint")
+    # The last id also has a row with the central text, which is not the one that represents it.
+    frame = documents(spark, [*texts, texts[4]], [*range(10), 9])
+    assert sorted(proven_cliques(frame, members, 5, 0.8).collect()) == [(doc_id, 2, 12) for doc_id in range(2, 9)]
+    assert proven_cliques(frame, members.limit(0), 5, 0.8).count() == 0
+
+
 def test_a_pair_right_on_the_threshold_is_linked_and_one_below_is_not(spark):
     on, below = words(104, 1), words(104, 2)
     texts = [" ".join(text) for text in (on, on[:84], below, below[:83])]
