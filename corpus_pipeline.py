@@ -34,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, update ``n_chars``, and drop the documents that this leaves blank."""
+    """Delete the lines that occur earlier, update ``n_chars``, and drop the documents that this leaves blank."""
     shortened = F.col("n_lines_removed") > 0
     kept = remove_repeated_lines(_shielded(docs)).where(~shortened | F.col("text").rlike(r"\S"))
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("document.n_chars"))

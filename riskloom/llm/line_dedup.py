@@ -1,4 +1,7 @@
-"""Deleting runs of lines that occur earlier in the corpus, by winnowing over line hashes. Only Spark SQL is used.
+"""Deleting lines and runs of lines that occur earlier in the corpus. Only Spark SQL is used.
+
+Single lines are grouped by their hashes, and all but the earliest of a group go. Longer runs, which take the blank
+lines inside them along, are found by winnowing over the line hashes.
 
 Winnowing selects a fingerprint inside every run of ``min_lines`` lines, the same one wherever the run occurs. The
 positions are joined with the fingerprints that occur more than once, and each shared position is extended upwards and
@@ -16,8 +19,12 @@ BLANKS = " \t\r\x0b\x0c"
 
 
 @drops_its_steps
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, gram: int = 1) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts earlier in the input.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 2, gram: int = 1, single_lines: bool = True
+) -> DataFrame:
+    """Delete every line, and every run of at least ``min_lines`` lines, that also occurs earlier in the input.
+
+    A line goes however short it is. Without ``single_lines`` it goes only as part of such a run.
 
     Earlier means in a smaller ``doc_id``, or further up in the same document. Lines are compared without their outer
     white space, by 128-bit hashes; fingerprints are hashes of ``gram`` lines. Blank lines are not counted, and go only
@@ -30,6 +37,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, gram: int =
     of an output.
     """
     runs = repeated_runs(documents, min_lines, gram)
+    if single_lines and min_lines > 1:
+        runs = runs.unionByName(repeated_single_lines(documents))
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
     removals = stored(runs.groupBy("doc_id").agg(numbers.alias("removed")))
 
@@ -74,7 +83,18 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2, gram: int = 1) -> Da
         )
 
     extensions = F.transform(positions(F.size("neighbours") - min_lines + 1), extension)
-    runs = stored(matches.select("doc_id", F.inline(extensions)).distinct())
+    return _later_copies(stored(matches.select("doc_id", F.inline(extensions)).distinct()))
+
+
+@drops_its_steps
+def repeated_single_lines(documents: DataFrame) -> DataFrame:
+    """Each later copy of a line that is not blank, as a run of one line with the columns of ``repeated_runs``."""
+    lines = documents.select("doc_id", "text").dropna().select("doc_id", F.inline(_hashed_lines()))
+    return _later_copies(stored(lines).withColumns({"first_line": F.col("number"), "last_line": F.col("number")}))
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """Of the stored runs with one ``hash`` and ``check``, all but the earliest, which is their source."""
     place = F.struct("doc_id", "first_line")
     groups = runs.groupBy("hash", "check").agg(F.min(place).alias("source"), F.count("*").alias("n"))
     sources = stored(groups.where("n > 1").drop("n"))
@@ -86,10 +106,6 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2, gram: int = 1) -> Da
 def _fingerprints(documents: DataFrame, min_lines: int, gram: int) -> DataFrame:
     """Each selected ``fingerprint`` with its ``neighbours``: the hashed lines that a run around it can reach."""
 
-    def hashed(line: Column, number: Column) -> Column:
-        hashes = [F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")]
-        return F.when(line != "", F.struct(number.alias("number"), *hashes))
-
     def selected(lines: Column) -> Column:
         def fingerprint(position: Column) -> Column:
             first = F.greatest(position - (min_lines - gram), F.lit(0))
@@ -100,7 +116,16 @@ def _fingerprints(documents: DataFrame, min_lines: int, gram: int) -> DataFrame:
 
         return F.transform(bind(lines["hash"], lambda hashes: winnow(hashes, gram, min_lines)), fingerprint)
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    lines = F.filter(F.transform(trimmed, hashed), lambda line: line.isNotNull())
     texts = documents.select("doc_id", "text").dropna()
-    return texts.select("doc_id", F.inline(bind(lines, selected)))
+    return texts.select("doc_id", F.inline(bind(_hashed_lines(), selected)))
+
+
+def _hashed_lines() -> Column:
+    """The lines of ``text`` that are not blank, each as its ``number`` and the two halves of its hash."""
+
+    def hashed(line: Column, number: Column) -> Column:
+        hashes = [F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")]
+        return F.when(line != "", F.struct(number.alias("number"), *hashes))
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    return F.filter(F.transform(trimmed, hashed), lambda line: line.isNotNull())

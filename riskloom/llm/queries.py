@@ -68,7 +68,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many lines each document loses to earlier runs of two or more lines, and a digest of the text it keeps."""
+    """How many lines each document loses to earlier lines and runs of lines, and a digest of the text it keeps."""
     cleaned = remove_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", F.sha2("text", 256).alias("kept_sha256"))
 

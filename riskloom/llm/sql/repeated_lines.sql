@@ -8,9 +8,12 @@ WITH lines AS (
     FROM filled
     WINDOW down AS (PARTITION BY doc_id ORDER BY place)
 ), later AS (
-    SELECT * FROM runs
+    SELECT doc_id, first_line, last_line FROM runs
     WHERE last_line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, first_line) > 1
+    UNION ALL
+    SELECT doc_id, place, place FROM filled
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS place, true AS gone FROM later
 )

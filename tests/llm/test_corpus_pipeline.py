@@ -32,6 +32,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
         (48, text(48, "fr", count=100_000), None),
         (49, "", None),
         (None, text(50), "en"),
+        (51, text(4).replace(" ", "\n", 1), "en"),
     ]
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(doc_id, body, lang, None, len(body or "")) for doc_id, body, lang in [*clean, *planted, clean[5]]]
@@ -43,7 +44,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_each_stage_drops_what_it_is_there_for_and_nothing_else(spark, corpus_dir):
     docs = original = spark.read.parquet(f"{corpus_dir}/documents.parquet")
-    for (_, stage), expected in zip(corpus_pipeline.STAGES, [{40, 41, 49}, {44}, {45, 46}, {47}]):
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [{40, 41, 49}, {44, 45}, {46, 51}, {47}]):
         kept = stored(stage(spark, docs, corpus_dir))
         assert kept.dtypes == original.dtypes and keeps_clashing_columns(kept.collect())
         assert {row[0] for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()} == expected
@@ -56,6 +57,13 @@ def test_each_stage_drops_what_it_is_there_for_and_nothing_else(spark, corpus_di
         assert (row.decoded, row.n_chars, row.n_tokens) == (row.text, len(row.text), len(row.ids))
 
 
+def test_the_line_stage_removes_a_footer_of_one_line(spark, corpus_dir):
+    bodies = ["one\nfooter", "two\nfooter", "footer"]
+    docs = local_table(spark, [(doc_id, body, "en", None, len(body)) for doc_id, body in enumerate(bodies)], DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, corpus_dir)
+    assert sorted(kept.select("doc_id", "text", "n_chars").collect()) == [(0, "one\nfooter", 10), (1, "two", 3)]
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
 def test_a_later_stage_by_itself_keeps_null_empty_and_repeated_rows(spark, corpus_dir, name):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")

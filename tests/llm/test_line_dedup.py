@@ -7,33 +7,45 @@ from riskloom.llm.line_dedup import remove_repeated_lines, repeated_runs
 from tests.llm.corpora import by_id, documents, keeps_clashing_columns, uses_python, with_clashing_columns, words
 
 
-def kept_by_brute_force(texts: list[str], min_lines: int) -> list[str]:
+def kept_by_brute_force(texts: list[str], min_lines: int, single_lines: bool) -> list[str]:
     seen, kept = set(), []
     for lines in (text.split("\n") for text in texts):
         filled, removed = [number for number, line in enumerate(lines) if line.strip()], set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
-            run = tuple(lines[number].strip() for number in numbers)
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in {min_lines, 1} if single_lines else {min_lines}:
+            for start in range(len(filled) - length + 1):
+                numbers = filled[start : start + length]
+                run = tuple(lines[number].strip() for number in numbers)
+                if run in seen:
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept.append("\n".join(line for number, line in enumerate(lines) if number not in removed))
     return kept
 
 
 @pytest.mark.parametrize("min_lines, gram, broadcast_bytes", [(1, 1, 10**6), (2, 1, 10**6), (5, 2, 0)])
-def test_random_lines_match_brute_force(spark, monkeypatch, min_lines, gram, broadcast_bytes):
+@pytest.mark.parametrize("single_lines", [True, False])
+def test_random_lines_match_brute_force(spark, monkeypatch, min_lines, gram, broadcast_bytes, single_lines):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
     generator = random.Random(min_lines)
     pool = ["", " ", "a", " a\r", *words(40 // min_lines**2 + 1, seed=1)]
     texts = ["\n".join(generator.choices(pool, k=generator.randrange(25))) for _ in range(80)]
-    found = by_id(remove_repeated_lines(documents(spark, texts), min_lines, gram))
-    assert [found[doc_id].text for doc_id in range(80)] == kept_by_brute_force(texts, min_lines) != texts
+    found = by_id(remove_repeated_lines(documents(spark, texts), min_lines, gram, single_lines))
+    assert [found[doc_id].text for doc_id in range(80)] == kept_by_brute_force(texts, min_lines, single_lines) != texts
+
+
+def test_a_repeated_line_goes_without_a_repeated_neighbour(spark):
+    paragraph = " ".join(words(150, seed=2))
+    texts = [f"a\n{paragraph}\n\nHome", f"b\n\n {paragraph}\r\n\nc\nHome\nd\nb", "Home"]
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [found[doc_id].text for doc_id in range(3)] == [texts[0], "b\n\n\nc\nd", ""]
+    assert (found[1].n_lines_removed, found[1].removed_runs) == (3, [(2, 3), (5, 6), (7, 8)])
 
 
 def test_a_match_extends_both_ways_and_names_its_source(spark):
     frame = documents(spark, ["x\na\nb\nc\nd", "y\nz\na\nb\n\nc\nd\nw\na"])
     row = by_id(remove_repeated_lines(frame))[1]
+    assert (row.text, row.n_lines, row.n_lines_removed, row.removed_runs) == ("y\nz\nw", 9, 6, [(2, 7), (8, 9)])
+    row = by_id(remove_repeated_lines(frame, single_lines=False))[1]
     assert (row.text, row.n_lines, row.n_lines_removed, row.removed_runs) == ("y\nz\nw\na", 9, 5, [(2, 7)])
     assert sorted(repeated_runs(frame).collect()) == [(1, 2, 3, 0, 1), (1, 3, 5, 0, 2), (1, 5, 6, 0, 3)]
     assert not uses_python(remove_repeated_lines(frame))
