@@ -2,7 +2,7 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import islice
@@ -103,10 +103,10 @@ class TrainingSet:
                 self._candidates = Candidates.of(collect_at_most(values, MAX_CANDIDATES, "distinct feature values"))
         return self._candidates
 
-    @property
-    def fits_one_task(self) -> bool:
-        """Whether the patients are too few to be worth splitting, so that tasks had better share out the models."""
-        return self.size <= MAX_ROWS_PER_TASK
+    def tasks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
+        """Into how many partitions to split the patients: enough to use the cores, and to keep each one bounded."""
+        cores = self.patients.sparkSession.sparkContext.defaultParallelism
+        return max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
 
     def model(self, learner: Learner) -> Model:
         """The learner's models, fitted on first use, so that scoring and explaining can share one fit."""
@@ -126,9 +126,7 @@ class TrainingSet:
         A fit makes up to hundreds of short passes. An RDD of ready matrices spares each of them the planning of a
         query and the conversion of rows; lost blocks are rebuilt from the table.
         """
-        cores = self.patients.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
-        matrices = self._matrices(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        matrices = self._matrices(self.tasks(min_rows_per_task)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             yield matrices
         finally:
@@ -136,27 +134,9 @@ class TrainingSet:
 
     def binned(self, shards: int | None = None) -> RDD:
         """The fields of ``BinnedBlock``s: several in each of ``shards`` partitions, or by default one per partition."""
-        matrices = self._matrices(shards or math.ceil(self.size / MAX_ROWS_PER_TASK))
+        matrices = self._matrices(shards or self.tasks())
         return matrices.mapPartitions(partial(_bin, self.candidates, BATCHES_PER_BLOCK if shards else None))
 
-    def share_out(self, models: Sequence, fit: Callable[[tuple, Sequence], Iterable]) -> list:
-        """If the set ``fits_one_task``: fit the models in parallel tasks, each of which takes some and all patients.
-
-        This gives the same models as passes over split patients, without a Spark job per pass.
-        """
-        context = self.patients.sparkSession.sparkContext
-        tasks = min(len(models), 2 * context.defaultParallelism)
-
-        def fit_share(task: int, blocks: Iterable[tuple]) -> Iterable:
-            (fields,) = blocks
-            return fit(fields, models[len(models) * task // tasks : len(models) * (task + 1) // tasks])
-
-        block = self.binned().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return context.union([block] * tasks).mapPartitionsWithIndex(fit_share).collect()
-        finally:
-            block.unpersist()
-
     def _matrices(self, tasks: int) -> RDD:
         """The encoded patients. They are sorted, so a lost partition is rebuilt in the same order."""
         width = len(BLOCK_HEADER) + len(self.preparation.layout)

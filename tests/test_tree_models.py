@@ -178,7 +178,6 @@ def test_neither_its_own_fold_nor_the_partitioning_influences_a_model(data, lear
     expected = rows_of(data.model(learner).score(data.patients.where(own)), "patient_id", "probability")
     monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 400)
     monkeypatch.setattr(training_set, "BATCHES_PER_BLOCK", 2)
-    monkeypatch.setattr(forest, "MIN_ROWS_PER_SHARD", 800)
     monkeypatch.setattr(forest, "NODES_PER_KEY", 3)
     spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     changes = {"age": F.col("age") * 3, LABEL: 1 - F.col(LABEL), "cp": F.lit("asymptomatic")}
@@ -188,6 +187,20 @@ def test_neither_its_own_fold_nor_the_partitioning_influences_a_model(data, lear
     assert rows_of(model.score(data.patients.where(own)), "patient_id", "probability") == expected
 
 
+@pytest.mark.parametrize("learner", [RandomForest(trees=2, max_depth=2), GradientBoosting(max_trees=1)], ids=kind)
+def test_a_modest_cohort_is_split_over_tasks(spark, learner, monkeypatch):
+    binned, sizes = TrainingSet.binned, []
+
+    def noting_sizes(self, *arguments):
+        blocks = binned(self, *arguments)
+        sizes.extend(blocks.map(lambda fields: len(fields[0])).glom().map(sum).collect())
+        return blocks
+
+    monkeypatch.setattr(TrainingSet, "binned", noting_sizes)
+    cross_validation_set(table(spark, "patient_records", random_patients(4500)), fold_count=2).model(learner)
+    assert sum(sizes) == 4500 and max(sizes) < 2000
+
+
 def test_boosting_survives_losing_its_cache_after_every_pass(spark, data, monkeypatch):
     def add_up_then_lose_cache(partial_sums):
         sums = training_set.add_up(partial_sums)
