@@ -20,7 +20,7 @@ from riskloom.learning.preparation import Preparation, fit_preparation
 from riskloom.learning.trees import Candidates
 from riskloom.operators.sampling import assign_folds
 from riskloom.operators.small_tables import collect_at_most
-from riskloom.session import materialize, spread_over_cores
+from riskloom.session import materialize
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 250_000
@@ -106,7 +106,9 @@ class TrainingSet:
     def tasks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
         """Into how many partitions to split the patients: enough to use the cores, and to keep each one bounded."""
         cores = self.patients.sparkSession.sparkContext.defaultParallelism
-        return max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
+        tasks = max(1, math.ceil(self.size / MAX_ROWS_PER_TASK), min(cores, math.ceil(self.size / min_rows_per_task)))
+        # A last wave of fewer tasks than cores would leave the others idle in every pass.
+        return tasks if tasks <= cores else cores * math.ceil(tasks / cores)
 
     def model(self, learner: Learner) -> Model:
         """The learner's models, fitted on first use, so that scoring and explaining can share one fit."""
@@ -116,8 +118,8 @@ class TrainingSet:
         return self._models[learner]
 
     def held_out(self) -> DataFrame:
-        """The patients, laid out for applying each fold's model to its own."""
-        return spread_over_cores(self.patients, "fold", "patient_id")
+        """The patients, laid out for applying each fold's model to its own: a task has many patients of few folds."""
+        return self.patients.repartitionByRange(self.tasks(min_rows_per_task=1), "fold", "patient_id")
 
     @contextmanager
     def blocks(self, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> Iterator[RDD]:
